@@ -47,6 +47,23 @@ def collapse_loads(rows: DataFrame, key: list[str], load_order: list[Column], ro
     return picked.select(*key, *[F.col("_row")[c].alias(c) for c in others], "_loads")
 
 
+def insert_all(schema_of: DataFrame, source: DataFrame, key: list[str], batch_ts: dt.datetime | str | Column) -> DataFrame:
+    """A merge into an empty table: every source key is new. A key that came
+    from more than one ordered load was also matched, so it gets
+    ``sys_updated``. No join is needed."""
+    ts = ts_literal(batch_ts)
+    loads = F.col("_loads") if "_loads" in source.columns else F.lit(1)
+    cols = []
+    for f in schema_of.schema.fields:
+        if f.name == "sys_created":
+            cols.append(ts.alias("sys_created"))
+        elif f.name == "sys_updated":
+            cols.append(F.when(loads > 1, ts).cast("timestamp_ntz").alias("sys_updated"))
+        else:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+    return source.select(*cols)
+
+
 def keyed_upsert(
     target: DataFrame,
     source: DataFrame,
@@ -87,5 +104,4 @@ def truncate_reload(
     """Replace ``target`` by a complete ``source``; keep it when there is none."""
     if source is None:
         return target
-    empty = target.limit(0)
-    return keyed_upsert(empty, source, key, batch_ts)
+    return insert_all(target, source, key, batch_ts)

@@ -101,6 +101,19 @@ def load_dividends(spark: SparkSession, data_dir: str, batch_ts: dt.datetime | N
     return spark.read.parquet(f"{out}/finam_divs")
 
 
+PAGE_SCAN_SQL = """
+with ranked as (
+  select p.*, row_number() over (partition by secid order by fetched_at desc, fetch_id desc) as rn
+  from dividend_pages p
+)
+select w.secid, r.fetch_id, r.url,
+       'https://quotes.invalid/quote/exch/' || lower(w.secid) || '/dividends/' as expected_url,
+       r.html, r.fetch_error, r.fetch_id is not null as fetched
+from (select distinct secid from finam_data) w
+left join ranked r on r.secid = w.secid and r.rn = 1
+"""
+
+
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worklist security with its most recent fetched page, if any."""
     worklist = read_table(spark, data_dir, "finam_data").select("secid").distinct()

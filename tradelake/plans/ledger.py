@@ -93,6 +93,26 @@ def append_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+PENDING_MESSAGES_SQL = """
+with per_message as (
+  select topic, consumer_group, message_id,
+         count(*) filter (where kind = 'delivered') as times_delivered,
+         count(*) filter (where kind = 'acked') as acks,
+         min(ts) filter (where kind = 'delivered') as first_delivered
+  from deliveries group by all
+), ranked as (
+  select *, row_number() over (
+    partition by topic, consumer_group
+    order by cast(split_part(message_id, '-', 1) as bigint), cast(split_part(message_id, '-', 2) as bigint), message_id
+  ) as rank
+  from per_message where times_delivered > 0 and acks = 0
+)
+select topic, consumer_group, message_id, cast(rank as integer) as rank,
+       cast(times_delivered as integer) as times_delivered, first_delivered
+from ranked where rank <= 10
+"""
+
+
 def pending_messages(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """First ``count`` pending messages per topic and consumer group."""
     return messages.pending_messages(read_table(spark, data_dir, "deliveries"), count)

@@ -16,6 +16,34 @@ NONQUAL_SHARES_SQL = """
 select * from securities_dict
 where is_traded = 1 and "group" = 'stock_shares' and primary_boardid = 'TQBR'
 """
+SECURITY_SCREEN_SQL = """
+select secid, shortname, type, "group" from securities_dict
+where is_traded = 1 and "group" = 'stock_ppif' and primary_boardid = 'ETFB'
+"""
+DISTINCT_KEYS_SQL = """
+select distinct secid from securities_dict
+where is_traded = 1 and "group" = 'stock_shares' and primary_boardid = 'TQBR' and secid is not null
+"""
+SCREEN_DIVIDENDS_SQL = """
+select d.secid, s.shortname, d.dividend_record_date, d.dividend_value, d.rate
+from finam_divs d
+join securities_dict s on s.secid = d.secid
+where s.is_traded = 1 and s."group" = 'stock_shares' and s.primary_boardid = 'TQBR'
+"""
+SCREEN_HISTORY_SQL = """
+select h.secid, h.tradedate, h.close, h.volume, h.value
+from securities_hist h
+join (select distinct secid, primary_boardid from securities_dict
+      where is_traded = 1 and "group" = 'stock_shares' and primary_boardid = 'TQBR') s
+  on s.secid = h.secid and s.primary_boardid = h.boardid
+where h.tradedate >= date '2024-01-01'
+"""
+SECURITY_INTERVAL_SCAN_SQL = """
+select distinct h.secid, h.boardid, h.tradedate, h.close, h.volume, h.value
+from securities_hist h
+where h.secid in (select secid from securities_dict where type = 'preferred_share')
+  and h.tradedate between date '2023-01-01' and date '2023-06-30'
+"""
 
 
 def nonqual_shares(spark: SparkSession, data_dir: str) -> DataFrame:

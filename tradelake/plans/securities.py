@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators.quality import bind, cell, split_valid
-from tradelake.operators.upsert import collapse_loads, keyed_upsert, latest_per_key, truncate_reload
+from tradelake.operators.upsert import collapse_loads, insert_all, keyed_upsert, latest_per_key, truncate_reload
 from tradelake.plans.store import write_quarantine, write_table
 from tradelake.session import new_run_dir
 from tradelake.sources import listing
@@ -27,7 +27,7 @@ def latest_fetch_time(df: DataFrame, col: str = "fetched_at") -> dt.datetime:
 
 def replay(security_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(decoded responses, per-load scan outcome)."""
-    responses = listing.listing_responses(security_pages)
+    responses = listing.listing_responses(security_pages).cache()
     return responses, listing.offset_paged_scan(responses)
 
 
@@ -50,8 +50,9 @@ def load_securities_frames(
     winners = collapse_loads(
         typed, KEY, [F.col("first_fetched_at"), F.col("load_id")], [F.col("start"), F.col("pos")]
     ).drop("load_id", "first_fetched_at", "start", "pos")
-    target = stored.limit(0) if truncate else stored
-    return keyed_upsert(target, winners, KEY, batch_ts), rejected
+    if truncate:
+        return insert_all(stored, winners, KEY, batch_ts), rejected
+    return keyed_upsert(stored, winners, KEY, batch_ts), rejected
 
 
 def latest_complete_source(security_pages: DataFrame) -> DataFrame:

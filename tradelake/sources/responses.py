@@ -28,10 +28,12 @@ def decode(pages: DataFrame, root: Column | str | None = None) -> DataFrame:
     ``root`` names the block to read; by default the ``root`` column.
     """
     root_col = F.col("root") if root is None else (F.lit(root) if isinstance(root, str) else root)
-    rows = block_rows(response_block(F.col("body")), root_col)
+    # The body is parsed once into a column; the block is then picked from it.
     failed = F.col("error").isNotNull() | F.col("body").isNull() | F.col("rows").isNull()
     return (
-        pages.withColumn("rows", rows)
+        pages.withColumn("_parsed", response_block(F.col("body")))
+        .withColumn("rows", block_rows(F.col("_parsed"), root_col))
+        .drop("_parsed")
         .withColumn("failed", failed)
         .withColumn(
             "status",

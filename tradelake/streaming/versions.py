@@ -1,0 +1,46 @@
+"""Table versions written by streaming micro-batches.
+
+Plain Parquet has no transactional overwrite, so a micro-batch that replaces
+a table writes a complete new version under ``<root>/v=<batch id>``. A batch
+that is replayed after a failure rewrites its own version; readers take the
+newest version older than the batch being written, so a half-written version
+is never read.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tradelake.session import list_dirs, path_exists
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    out = []
+    for name in list_dirs(spark, root):
+        if name.startswith("v=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version}"
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    found = [v for v in _versions(spark, root) if before is None or v < before]
+    return found[-1] if found else None
+
+
+def read_latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    version = latest_version(spark, root, before)
+    return None if version is None else spark.read.parquet(version_path(root, version))
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(root, version))
+
+
+def seed(df: DataFrame, root: str) -> None:
+    """Write the starting table as version -1 when no version exists yet."""
+    if latest_version(df.sparkSession, root) is None:
+        write_version(df, root, -1)
