@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tradelake.functions.values import cast_cell, cast_fails
 from tradelake.tables import TableSpec
 
 
@@ -19,30 +19,53 @@ def cell(cells: Column, i: int) -> Column:
     return F.try_element_at(cells, F.lit(i + 1))
 
 
-def row_reasons(cells: Column, spec: TableSpec) -> Column:
-    """Sorted, distinct violations of one positional row against ``spec``;
-    an empty array when the row is valid. A wrong width is the only reason
-    given for such a row."""
-    checks: list[Column] = []
+def _cell_sql(cells: str, i: int) -> str:
+    return f"try_element_at({cells}, {i + 1})"
+
+
+def _cast_sql(c: str, dtype: T.DataType) -> str:
+    if isinstance(dtype, T.StringType):
+        return c
+    if isinstance(dtype, T.DateType):
+        return f"try_to_date({c}, 'yyyy-MM-dd')"
+    return f"try_cast({c} AS {dtype.simpleString()})"
+
+
+def row_reasons_sql(cells: str, spec: TableSpec) -> str:
+    """The violations of one positional row as a SQL expression (one
+    expression keeps plan building cheap for wide tables)."""
+    checks: list[str] = []
     for i, col in enumerate(spec.columns):
-        c = cell(cells, i)
+        c = _cell_sql(cells, i)
         if col.required:
-            checks.append(F.when(c.isNull(), F.lit(f"null:{col.name}")))
-        checks.append(F.when(cast_fails(c, col.dtype), F.lit(f"type:{col.name}")))
+            checks.append(f"CASE WHEN {c} IS NULL THEN 'null:{col.name}' END")
+        if not isinstance(col.dtype, T.StringType):
+            checks.append(f"CASE WHEN {c} IS NOT NULL AND {_cast_sql(c, col.dtype)} IS NULL THEN 'type:{col.name}' END")
         if col.max_len is not None:
-            checks.append(F.when(F.length(c) > col.max_len, F.lit(f"length:{col.name}")))
-    detail = F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
-    return F.when(F.size(cells) != len(spec.columns), F.array(F.lit("width"))).otherwise(detail)
+            checks.append(f"CASE WHEN length({c}) > {col.max_len} THEN 'length:{col.name}' END")
+    detail = f"array_sort(array_distinct(array_compact(array({', '.join(checks)}))))"
+    return f"CASE WHEN size({cells}) != {len(spec.columns)} THEN array('width') ELSE {detail} END"
+
+
+def row_reasons(cells: Column | str, spec: TableSpec) -> Column:
+    """Sorted, distinct violations of one positional row against ``spec``;
+    an empty array when the row is valid. A wrong width is the only reason
+    given for such a row."""
+    name = cells if isinstance(cells, str) else "cells"
+    return F.expr(row_reasons_sql(name, spec))
 
 
-def bind(cells: Column, spec: TableSpec) -> list[Column]:
+def bind(cells: Column | str, spec: TableSpec) -> list[Column]:
     """The typed data columns of ``spec`` bound from positional cells."""
-    return [cast_cell(cell(cells, i), col.dtype).alias(col.name) for i, col in enumerate(spec.columns)]
+    name = cells if isinstance(cells, str) else "cells"
+    return [
+        F.expr(f"{_cast_sql(_cell_sql(name, i), col.dtype)} AS `{col.name}`") for i, col in enumerate(spec.columns)
+    ]
 
 
 def split_valid(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """(valid rows, rejected rows with ``reasons``) of a frame with ``cells``."""
-    checked = rows.withColumn("reasons", row_reasons(F.col("cells"), spec))
+    checked = rows.withColumn("reasons", row_reasons("cells", spec))
     valid = checked.filter(F.size("reasons") == 0).drop("reasons")
     rejected = checked.filter(F.size("reasons") > 0)
     return valid, rejected

@@ -24,12 +24,20 @@ JOB_CONF = {
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Session-wide settings fixed at start-up: no web UI, and no Python call-site
+# capture on every Column (it costs milliseconds per expression built).
+STARTUP_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
 def build_session(master: str | None = None, app: str = "tradelake", **conf: str) -> SparkSession:
     """A session with the job settings; extra settings override them."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONF, "spark.ui.enabled": "false", **conf}.items():
+    for key, value in {**JOB_CONF, **STARTUP_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_job_conf(spark)
