@@ -118,6 +118,38 @@ def pending_messages(spark: SparkSession, data_dir: str, count: int = 10) -> Dat
     return messages.pending_messages(read_table(spark, data_dir, "deliveries"), count)
 
 
+CONSUMER_LAG_SQL = """
+with msgs as (
+  select distinct topic, message_id,
+         try_cast(split_part(message_id, '-', 1) as bigint) as ms,
+         try_cast(split_part(message_id, '-', 2) as bigint) as n
+  from task_messages
+), topics as (
+  select topic, count(*) as length,
+         arg_min(message_id, struct_pack(ms := ms, n := n)) as first_id,
+         arg_max(message_id, struct_pack(ms := ms, n := n)) as last_id
+  from msgs group by topic
+), per_message as (
+  select topic, consumer_group, message_id,
+         try_cast(split_part(message_id, '-', 1) as bigint) as ms,
+         try_cast(split_part(message_id, '-', 2) as bigint) as n,
+         bool_or(kind = 'delivered') as delivered, bool_or(kind = 'acked') as acked
+  from deliveries group by all
+), groups as (
+  select topic, consumer_group,
+         arg_max(message_id, struct_pack(ms := ms, n := n)) filter (where delivered) as last_delivered_id,
+         max(struct_pack(ms := ms, n := n)) filter (where delivered) as last_order,
+         count(*) filter (where delivered and not acked) as pending
+  from per_message group by all
+)
+select g.topic, g.consumer_group, coalesce(t.length, 0) as length, t.first_id, t.last_id, g.last_delivered_id,
+       g.pending,
+       (select count(*) from msgs m where m.topic = g.topic
+          and (g.last_order is null or struct_pack(ms := m.ms, n := m.n) > g.last_order)) as lag
+from groups g left join topics t on t.topic = g.topic
+"""
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic length and bounds, and each group's progress and lag."""
     return messages.consumer_lag(read_table(spark, data_dir, "task_messages"), read_table(spark, data_dir, "deliveries"))
@@ -128,11 +160,52 @@ def request_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.request_validate(read_table(spark, data_dir, "task_messages"))
 
 
+TASK_ROUTE_SQL = """
+with t as (
+  select message_id,
+         case when json_valid(header) then json_extract_string(header, '$.id') end as task_id,
+         case when json_valid(header) then json_extract_string(header, '$.type') end as task_type
+  from task_messages where topic = 'tasks_topic'
+)
+select message_id, task_id, task_type,
+       case task_type
+         when 'UploadSecuritiesDictionary' then 'moex' when 'UploadMoexDictionaries' then 'moex'
+         when 'SecuritiesHistorySub' then 'moex' when 'SecuritiesHistory' then 'moex_hist'
+         when 'FinamSecPrepare' then 'finam_prepare' when 'FinamSecDiv' then 'finam_div' end as handler,
+       case when task_type in ('UploadSecuritiesDictionary', 'UploadMoexDictionaries', 'SecuritiesHistorySub',
+                               'SecuritiesHistory', 'FinamSecPrepare', 'FinamSecDiv') then null
+            when task_type = 'RetryTask' then 'No task settings["type"] found for RetryTask'
+            else 'No task settings found for ' || coalesce(task_type, 'None') end as error_message
+from t
+"""
+
+
 def task_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work message routed to its handler kind, or its error."""
     return messages.task_route(read_table(spark, data_dir, "task_messages"))
 
 
+DATE_FANOUT_SQL = """
+with r as (
+  select message_id, json_extract_string(header, '$.id') as task_id,
+         coalesce(json_extract_string(message, '$.engine'), 'stock') as engine,
+         coalesce(json_extract_string(message, '$.market'), 'shares') as market,
+         coalesce(json_extract_string(message, '$.start_date'), '2022-01-01') as s,
+         coalesce(json_extract_string(message, '$.end_date'), '2025-01-10') as e
+  from task_messages
+  where topic = 'front_topic' and json_valid(header)
+    and json_extract_string(header, '$.type') = 'SecuritiesHistory' and json_valid(message)
+), d as (
+  select *, case when regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}') then try_strptime(s, '%Y-%m-%d')::date end as sd,
+            case when regexp_full_match(e, '[0-9]{4}-[0-9]{2}-[0-9]{2}') then try_strptime(e, '%Y-%m-%d')::date end as ed
+  from r
+)
+select message_id, task_id, engine, market, cast(day as date) as trade_date
+from d, lateral (select unnest(generate_series(sd, ed, interval 1 day)) as day)
+where sd is not null and ed is not null and sd <= ed
+"""
+
+
 def date_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """One request per calendar day of every history backfill request."""
     return messages.date_fanout(read_table(spark, data_dir, "task_messages"))
