@@ -8,7 +8,7 @@ import json
 import pandas as pd
 import pytest
 
-from tradelake.plans import dividends, history, ledger, securities
+from tradelake.plans import dictionaries, dividends, history, ledger, securities
 
 SCALES = ["sf0.01", "odd"]
 
@@ -347,3 +347,101 @@ def test_load_securities_matches_loads_applied_in_order(spark, data_root, scale)
     expected = {tuple(None if (isinstance(v, float) and pd.isna(v)) else (v.to_pydatetime() if hasattr(v, "to_pydatetime") else v) for v in row) for row in securities_by_hand(pages, stored)}
     got = {tuple(r) for r in securities.load_securities(spark, f"{data_root}/{scale}").collect()}
     assert got == expected
+
+
+def dictionary_rows(ref: pd.DataFrame):
+    """Per response: (row, failed, rows) with cells as text."""
+    out = []
+    for r in ref.drop_duplicates("request_id").itertuples():
+        status, rows = parse_block(r.body, r.root) if r.error is None else ("failed", None)
+        out.append((r, status == "failed", rows or []))
+    return out
+
+
+def test_request_plan_matches_python(spark, data_root):
+    from tradelake.sources.dictionaries import DEFAULT_BASE_URL as B
+
+    responses = dictionary_rows(table(data_root, "sf0.01", "ref_pages"))
+    expected = {(B + f"{n}.json", n, None, None) for n in ("securitytypes", "securitygroups", "engines")}
+    for r, failed, rows in responses:
+        if failed:
+            continue
+        for cells in rows:
+            name = cells[1] if len(cells) > 1 else None
+            if name is None:
+                continue
+            if r.root == "engines":
+                expected.add((B + f"engines/{name}/markets.json", "markets", name, None))
+            if r.root == "markets" and r.engine is not None:
+                expected.add((B + f"engines/{r.engine}/markets/{name}/boards.json", "boards", r.engine, name))
+    got = {tuple(r) for r in dictionaries.request_plan(spark, f"{data_root}/sf0.01").collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_dependent_scan_matches_python(spark, data_root, scale):
+    responses = dictionary_rows(table(data_root, scale, "ref_pages"))
+    parents = {
+        (r.load_id, r.engine, cells[1])
+        for r, failed, rows in responses
+        if r.root == "markets" and not failed
+        for cells in rows
+        if len(cells) > 1 and cells[1] is not None
+    }
+
+    def as_int(c):
+        return int(c) if c is not None and c.lstrip("-").isdigit() else None
+
+    expected = [
+        (r.load_id, r.engine, r.market, as_int(c[0]), as_int(c[1]), c[2], c[3], as_int(c[4]))
+        for r, failed, rows in responses
+        if r.root == "boards" and not failed and (r.load_id, r.engine, r.market) in parents
+        for c in rows
+        if len(c) == 5
+    ]
+    got = [tuple(r) for r in dictionaries.dependent_scan(spark, f"{data_root}/{scale}").collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_load_dictionaries_matches_loads_applied_in_order(spark, data_root, scale):
+    ref = table(data_root, scale, "ref_pages")
+    ts = ref.fetched_at.max().to_pydatetime()
+    responses = dictionary_rows(ref)
+    bad_loads = {r.load_id for r, failed, _ in responses if failed}
+    order = ref.groupby("load_id").fetched_at.min().to_dict()
+    layouts = {
+        "securitytypes": ["id", "name", "title"],
+        "engines": ["id", "name", "title"],
+        "securitygroups": ["id", "name", "title", "is_hidden"],
+        "markets": ["id", "name", "title"],
+        "boards": ["id", "board_group_id", "boardid", "title", "is_traded"],
+    }
+    required = {"id", "name", "board_group_id", "is_traded"}
+    integers = {"id", "board_group_id", "is_traded", "is_hidden"}
+    tables = {}
+    for r, _, rows in sorted(
+        (x for x in responses if x[0].load_id not in bad_loads), key=lambda x: (order[x[0].load_id], x[0].load_id, x[0].fetched_at)
+    ):
+        cols = layouts.get(r.root)
+        if cols is None:
+            continue
+        for cells in rows:
+            if len(cells) != len(cols):
+                continue
+            row = dict(zip(cols, cells))
+            if any(row.get(c) is None for c in required & set(cols)):
+                continue
+            if any(row[c] is not None and not str(row[c]).lstrip("-").isdigit() for c in integers & set(cols)):
+                continue
+            row = {k: (int(v) if k in integers and v is not None else v) for k, v in row.items()}
+            engine = r.engine if r.root in ("markets", "boards") else None
+            market = r.market if r.root == "boards" else None
+            key = (r.root, engine, market, row["id"])
+            old = tables.get(key)
+            tables[key] = {**row, "engine": engine, "market": market, "table_name": r.root,
+                           "sys_created": ts, "sys_updated": ts if old else None}
+    names = ["table_name", "engine", "market", "id", "name", "title", "is_hidden", "board_group_id", "boardid", "is_traded", "sys_created", "sys_updated"]
+    expected = {tuple(v.get(n) for n in names) for v in tables.values()}
+    got = {tuple(r) for r in dictionaries.load_dictionaries(spark, f"{data_root}/{scale}").select(*names).collect()}
+    assert got == expected
