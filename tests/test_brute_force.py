@@ -8,7 +8,7 @@ import json
 import pandas as pd
 import pytest
 
-from tradelake.plans import dictionaries, dividends, history, ledger, securities
+from tradelake.plans import dictionaries, dividends, history, ledger, reports, securities
 
 SCALES = ["sf0.01", "odd"]
 
@@ -445,3 +445,51 @@ def test_load_dictionaries_matches_loads_applied_in_order(spark, data_root, scal
     expected = {tuple(v.get(n) for n in names) for v in tables.values()}
     got = {tuple(r) for r in dictionaries.load_dictionaries(spark, f"{data_root}/{scale}").select(*names).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_table_scan_rows_round_trip(spark, data_root, scale):
+    stored = table(data_root, scale, "securities_dict")
+    got = {r["secid"]: json.loads(r["row_json"]) for r in reports.table_scan(spark, f"{data_root}/{scale}").collect()}
+    assert len(got) == len(stored)
+    for row in stored.to_dict("records"):
+        doc = got[row["secid"]]
+        assert set(doc) == set(stored.columns)
+        for col, value in row.items():
+            if value is None or (isinstance(value, float) and pd.isna(value)) or value is pd.NaT:
+                assert doc[col] is None
+            elif hasattr(value, "isoformat"):
+                assert doc[col] == value.to_pydatetime().isoformat()
+            else:
+                assert doc[col] == value
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_fetch_summary_and_reject_counts_match_python(spark, data_root, scale):
+    from collections import Counter
+
+    pages = table(data_root, scale, "security_pages").drop_duplicates("request_id")
+    waves = {}
+    for r in pages.itertuples():
+        status, rows = parse_block(r.body, "securities") if r.error is None else ("failed", None)
+        w = waves.setdefault((r.load_id, int(r.start) // 400), {"starts": set(), "ended": False, "failed": [], "rows": 0})
+        w["starts"].add(r.start)
+        w["ended"] |= status == "empty"
+        if status == "failed":
+            w["failed"].append((r.start, r.fetched_at, r.error))
+    expected = {
+        k: (len(w["starts"]), w["ended"], bool(w["failed"]), min(w["failed"])[2] if w["failed"] else None, 400 * (k[1] + 1))
+        for k, w in waves.items()
+    }
+    got = {
+        (r["load_id"], r["wave"]): (r["pages"], r["ended"], r["failed"], r["error_message"], r["next_start"])
+        for r in securities.fetch_summary(spark, f"{data_root}/{scale}").collect()
+    }
+    assert got == expected
+    counts = Counter()
+    for r in history.load_rejects(spark, f"{data_root}/{scale}").collect():
+        counts[(r["table_name"], r["load_id"], r["reason"])] += r["rows"]
+    checked = {(r["request_id"], r["pos"]): r["reasons"] for r in history.constraint_check(spark, f"{data_root}/{scale}").collect()}
+    hist = table(data_root, scale, "history_pages").drop_duplicates("request_id").set_index("request_id").load_id.to_dict()
+    by_hand = Counter((("history_pages", hist[rid], reason)) for (rid, _), reasons in checked.items() for reason in reasons)
+    assert {k: v for k, v in counts.items() if k[0] == "history_pages"} == dict(by_hand)

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelake.operators.screens import MAIN_BOARD_SHARES, Screen, distinct_keys as screen_keys, security_screen as screen
 from tradelake.session import broadcast_if_small
@@ -137,5 +138,12 @@ def table_scan(spark: SparkSession, data_dir: str, table: str = "securities_dict
     """A stored table read with its declared schema, each row also as one JSON
     object with NULLs kept, the dictionary shape the service hands out."""
     df = read_table(spark, data_dir, table)
-    as_json = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    members = [iso_text(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) else F.col(f.name) for f in df.schema.fields]
+    as_json = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
     return df.select("secid", as_json.alias("row_json"))
+
+
+def iso_text(ts):
+    """ISO 8601 text of a timestamp: seconds, plus microseconds when not zero."""
+    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    return F.when(F.date_format(ts, "SSSSSS") == "000000", whole).otherwise(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
