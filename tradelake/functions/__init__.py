@@ -3,10 +3,8 @@
 from tradelake.functions.blocks import block_rows, quote_bare_numbers, response_block
 from tradelake.functions.ids import child_task_id, message_id_order
 from tradelake.functions.values import (
-    cast_cell,
     dividend_amount,
     dividend_rate,
-    is_integer_text,
     record_date,
 )
 
@@ -16,9 +14,7 @@ __all__ = [
     "response_block",
     "child_task_id",
     "message_id_order",
-    "cast_cell",
     "dividend_amount",
     "dividend_rate",
-    "is_integer_text",
     "record_date",
 ]
