@@ -69,3 +69,18 @@ def split_valid(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]
     valid = checked.filter(F.size("reasons") == 0).drop("reasons")
     rejected = checked.filter(F.size("reasons") > 0)
     return valid, rejected
+
+
+class RejectedRows(ValueError):
+    """Raised in strict mode when a batch holds rows that break the rules."""
+
+
+def enforce(rows: DataFrame, spec: TableSpec, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected) rows; with ``strict`` a single bad row fails the
+    whole batch, as a database constraint would."""
+    valid, rejected = split_valid(rows, spec)
+    if strict:
+        bad = rejected.select("reasons").limit(1).collect()
+        if bad:
+            raise RejectedRows(f"{spec.name}: rows break the table rules, first reasons {bad[0]['reasons']}")
+    return valid, rejected

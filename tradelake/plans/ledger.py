@@ -56,9 +56,17 @@ def task_details(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def task_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current status of each task with its registered details."""
+def task_lookup(
+    spark: SparkSession, data_dir: str, task_ids: DataFrame | None = None, parent_task_id: str | None = None
+) -> DataFrame:
+    """Current status of each task with its registered details; optionally
+    only the tasks in ``task_ids`` (a ``task_id`` column) or the children of
+    ``parent_task_id``."""
     state = ledger.task_state(events(spark, data_dir)).select("task_id", "parent_task_id", "status", "error_message")
+    if task_ids is not None:
+        state = state.join(task_ids.select("task_id"), "task_id", "left_semi")
+    if parent_task_id is not None:
+        state = state.filter(F.col("parent_task_id") == F.lit(parent_task_id))
     details = task_details(read_table(spark, data_dir, "task_messages"))
     return state.join(details, "task_id", "left").select(
         "task_id", "parent_task_id", "status", "error_message", "task_type", "message", "topic", "message_id"

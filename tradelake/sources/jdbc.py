@@ -52,3 +52,23 @@ def jdbc_write(
         raise
     finally:
         conn.close()
+
+
+def read_jdbc(
+    spark,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int = 8,
+):
+    """Read a database table in parallel: with ``partition_column`` and its
+    bounds, each of ``num_partitions`` tasks reads one range of it."""
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(
+        url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+        numPartitions=num_partitions, properties=properties,
+    )
