@@ -85,11 +85,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is within ``limit``.
 
-    The count is one small job over an already-reduced side; above the limit
-    the join falls back to a shuffle join chosen by the optimizer.
+    The side is cached while it is counted, so the check and the join compute
+    it once; above the limit the cache is dropped and the join falls back to
+    a shuffle join chosen by the optimizer (with adaptive skew handling).
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
+    kept = df.persist()
+    if kept.limit(limit + 1).count() <= limit:
+        return F.broadcast(kept)
+    kept.unpersist()
     return df
 
 
