@@ -636,3 +636,137 @@ def test_task_lookup_matches_python(spark, data_root, scale):
                           last[1] if last else None, last[2] if last else None)
     got = {r["task_id"]: tuple(r)[1:] for r in ledger.task_lookup(spark, f"{data_root}/{scale}").collect()}
     assert got == expected
+
+
+def validate_by_hand(header_text, message_text):
+    """(task_id, task_type, reason, params) of one front-topic request."""
+    import datetime as dt
+    import re
+
+    from tradelake.operators.messages import request_parameters
+
+    try:
+        header = json.loads(header_text)
+    except ValueError:
+        header = None
+    header = header if isinstance(header, dict) else {}
+    task_id, rtype = header.get("id"), header.get("type")
+    try:
+        message = json.loads(message_text)
+    except ValueError:
+        message = {}
+    message = message if isinstance(message, dict) else {}
+    as_text = {k: (v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))) for k, v in message.items() if v is not None}
+    spec = request_parameters().get(rtype)
+    if spec is None:
+        return task_id, rtype, "unknown_type", None
+    params, reason = {}, None
+    for name, kind, default in spec:
+        raw = as_text.get(name)
+        if kind == "flag":
+            params[name] = "true" if raw == "true" else "false"
+            continue
+        if raw is None and default is None:
+            reason = reason or f"missing:{name}"
+            continue
+        value = raw if raw is not None else default
+        ok = True
+        if kind == "count":
+            ok = re.fullmatch(r"[0-9]+", value) is not None
+        elif kind == "integer":
+            ok = re.fullmatch(r"-?[0-9]+", value) is not None
+        elif kind == "date":
+            try:
+                ok = re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value) is not None and bool(dt.date.fromisoformat(value))
+            except ValueError:
+                ok = False
+        if not ok:
+            reason = reason or f"invalid:{name}"
+        params[name] = value
+    return task_id, rtype, reason, (None if reason else params)
+
+
+@pytest.mark.parametrize("scale", SCALES + ["sf0.1"])
+def test_request_validate_matches_python(spark, data_root, scale):
+    messages = table(data_root, scale, "task_messages")
+    front = messages[messages.topic == "front_topic"]
+    expected = {}
+    for r in front.itertuples():
+        task_id, rtype, reason, params = validate_by_hand(r.header, r.message)
+        expected[r.message_id] = (task_id, rtype, reason is None, reason, params)
+    got = {r["message_id"]: tuple(r)[1:] for r in ledger.request_validate(spark, f"{data_root}/{scale}").collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES + ["sf0.1"])
+def test_subtask_spawn_matches_python(spark, data_root, scale):
+    import datetime as dt
+    import hashlib
+
+    messages = table(data_root, scale, "task_messages")
+    front = messages[messages.topic == "front_topic"].copy()
+    front["order"] = [tuple(int(x) for x in m.split("-")) for m in front.message_id]
+    firsts = {}
+    for r in front.sort_values("order").itertuples():
+        task_id, rtype, reason, params = validate_by_hand(r.header, r.message)
+        if task_id is not None and task_id not in firsts:
+            firsts[task_id] = (rtype, reason, params)
+    secs = table(data_root, scale, "securities_dict")
+    expected = set()
+    for parent, (rtype, reason, params) in firsts.items():
+        if reason is not None:
+            continue
+        if rtype == "SecuritiesHistory":
+            start, end = dt.date.fromisoformat(params["start_date"]), dt.date.fromisoformat(params["end_date"])
+            day = start
+            while day <= end:
+                key = day.isoformat()
+                url = f"https://api.exchange.invalid/iss/history/engines/{params['engine']}/markets/{params['market']}/securities.json"
+                expected.add((parent, key, "SecuritiesHistorySub", json.dumps({"moex_call": {"url": url, "query_params": {"date": key}}}, sort_keys=True)))
+                day += dt.timedelta(days=1)
+        elif rtype == "FinamSecPrepare":
+            hit = secs[(secs.is_traded == int(params["is_traded"])) & (secs.group == params["group"]) & (secs.primary_boardid == params["primary_boardid"])]
+            for secid in set(hit.secid.dropna()):
+                expected.add((parent, secid, "FinamSecDiv", json.dumps({"secid": secid}, sort_keys=True)))
+    got = set()
+    for r in ledger.subtask_spawn(spark, f"{data_root}/{scale}").collect():
+        assert r["child_task_id"] == hashlib.md5(f"{r['parent_task_id']}|{r['child_key']}".encode()).hexdigest()
+        assert r["master_task_id"] == r["parent_task_id"] and r["status"] == "NEW"
+        got.add((r["parent_task_id"], r["child_key"], r["child_type"], json.dumps(json.loads(r["message"]), sort_keys=True)))
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_register_and_consume_match_python(spark, data_root, scale):
+    from tradelake.streaming import topics
+
+    messages = table(data_root, scale, "task_messages")
+    front = messages[messages.topic == "front_topic"].copy()
+    front["order"] = [tuple(int(x) for x in m.split("-")) for m in front.message_id]
+    ledger_rows = {}
+    for r in front.sort_values("order").itertuples():
+        try:
+            task = json.loads(r.header).get("id")
+        except (ValueError, AttributeError):
+            task = None
+        if task is None:
+            continue
+        first = ledger_rows.get(task, {}).get("message", r.message)
+        ledger_rows[task] = {"topic": r.topic, "message_id": r.message_id, "header": r.header, "message": first}
+    got = {r["task_id"]: {k: r[k] for k in ("topic", "message_id", "header", "message")} for r in ledger.task_register(spark, f"{data_root}/{scale}").collect()}
+    assert got == ledger_rows
+    streamed = {r["task_id"]: {k: r[k] for k in ("topic", "message_id", "header", "message")} for r in topics.task_intake(spark, f"{data_root}/{scale}").collect()}
+    assert streamed == ledger_rows
+    work = messages[messages.topic == "tasks_topic"]
+    consumed = {r["message_id"]: r for r in topics.envelope_consume(spark, f"{data_root}/{scale}").collect()}
+    for r in work.itertuples():
+        try:
+            header = json.loads(r.header)
+        except ValueError:
+            assert r.message_id not in consumed
+            continue
+        got_row = consumed[r.message_id]
+        assert (got_row["task_id"], got_row["task_type"], got_row["parent_task_id"], got_row["master_task_id"]) == (
+            header.get("id"), header.get("type"), header.get("parent_task_id"), header.get("master_task_id"))
+        body = json.loads(r.message)
+        assert {k: (json.loads(v) if not isinstance(body[k], str) else v) for k, v in got_row["message"].items()} == body
