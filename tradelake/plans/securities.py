@@ -36,7 +36,8 @@ def checked_rows(responses: DataFrame, loads: DataFrame) -> tuple[DataFrame, Dat
     rows = listing.kept_rows(responses, loads)
     valid, rejected = split_valid(rows, SECURITIES)
     typed = valid.select("load_id", "first_fetched_at", "start", "pos", *bind(F.col("cells"), SECURITIES))
-    return typed, rejected
+    # Repeated copies of a page repeat its rejects; they are few and compact.
+    return typed, rejected.dropDuplicates(["request_id", "pos"])
 
 
 def load_securities_frames(
@@ -121,7 +122,7 @@ def load_securities(
     result, rejected = load_securities_frames(pages, stored, ts, truncate)
     out = new_run_dir(spark, "load_securities")
     write_quarantine(
-        rejected.select("load_id", "start", "pos", "cells", "reasons"), f"{out}/quarantine/securities_dict"
+        rejected.select("request_id", "load_id", "start", "pos", "cells", "reasons"), f"{out}/quarantine/securities_dict"
     )
     write_table(result, f"{out}/securities_dict")
     return spark.read.parquet(f"{out}/securities_dict")
