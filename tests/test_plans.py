@@ -48,3 +48,15 @@ def test_no_python_outside_page_parsing(spark, data, query):
 def test_page_parsing_is_one_python_stage(spark, data):
     p = plan(dividends.page_classify(spark, data))
     assert p.count("MapInPandas") == 1
+
+
+def test_history_merge_scans_only_touched_months(spark, data, scratch):
+    from tradelake.tables import read_table
+
+    store = f"{scratch}/securities_hist"
+    history.stage_history_store(read_table(spark, data, "securities_hist"), store)
+    winners, _ = history.history_winners(read_table(spark, data, "history_pages"))
+    merged, _ = history.merge_history(history.read_store(spark, store, with_partition=True), winners, "2025-01-01T00:00:00")
+    merged.count()
+    p = plan(merged)
+    assert "dynamicpruningexpression(month" in p
