@@ -42,14 +42,6 @@ def decode(pages: DataFrame, root: Column | str | None = None) -> DataFrame:
     )
 
 
-def data_rows(decoded: DataFrame, *keep: str) -> DataFrame:
-    """One row per data row of every response that did not fail: the kept
-    columns, ``pos`` (0-based place in its page) and ``cells``."""
-    return decoded.filter(~F.col("failed")).select(
-        *keep, F.posexplode("rows").alias("pos", "cells")
-    )
-
-
 def block_decode(decoded: DataFrame) -> DataFrame:
     """Per response: its data rows as text cells, or one row telling that the
     page was empty or failed."""
