@@ -79,7 +79,7 @@ def load_dividends_frames(
     """
     classified = cut_lineage(divs.classified_pages(pages))
     typed = divs.dividend_typing(divs.html_table_rows(classified))
-    new_divs = divs.dividend_upsert(stored_divs, divs.dividend_source(divs.accepted(typed)), batch_ts)
+    new_divs = divs.dividend_upsert(stored_divs, divs.dividend_dedup(divs.accepted(typed)), batch_ts)
     new_worklist = divs.page_archive(worklist, classified, pages, batch_ts)
     rejected = typed.filter(F.col("reject_reason").isNotNull())
     return new_divs, new_worklist, rejected
