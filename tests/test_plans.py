@@ -60,3 +60,35 @@ def test_history_merge_scans_only_touched_months(spark, data, scratch):
     merged.count()
     p = plan(merged)
     assert "dynamicpruningexpression(month" in p
+
+
+def formatted(df) -> str:
+    jvm = df.sparkSession.sparkContext._jvm
+    mode = jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
+def exchange_inputs(df) -> list[str]:
+    """The input column lists of every shuffle in the formatted plan."""
+    text = formatted(df)
+    inputs, in_exchange = [], False
+    for line in text.splitlines():
+        if line.startswith("(") and ")" in line:
+            in_exchange = " Exchange" in line and "Broadcast" not in line
+        elif in_exchange and line.startswith("Input"):
+            inputs.append(line)
+    return inputs
+
+
+def test_page_bodies_are_never_shuffled(spark, data):
+    from tradelake.sources import listing
+    from tradelake.tables import read_table
+
+    winners, rejected = history.history_winners(read_table(spark, data, "history_pages"))
+    scan = listing.offset_paged_scan(listing.listing_responses(read_table(spark, data, "security_pages")))
+    for df in (winners, rejected, scan):
+        inputs = exchange_inputs(df)
+        assert inputs, "expected shuffles in the plan"
+        # Neither the column itself nor an aggregate buffer of it crosses a shuffle.
+        assert not any("body#" in line for line in inputs)
+        assert "first(body" not in formatted(df)
