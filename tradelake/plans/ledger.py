@@ -16,6 +16,38 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "task_events")
 
 
+# The status rules as SQL: the last status-setting event per task by seq,
+# where a success that ends a load also marks its master done.
+TASK_STATE_SQL = """
+with ev as (
+  select * from task_events qualify row_number() over (partition by seq order by ts) = 1
+), parent as (
+  select task_id, max(parent_task_id) as parent_task_id from ev group by task_id
+), acts as (
+  select seq, task_id, event, end_flag, error_message, message_id from ev
+  union all
+  select seq, master_task_id, 'master_done', true, null, null from ev
+  where event = 'succeeded' and coalesce(end_flag, false) and master_task_id is not null
+), folded as (
+  select task_id,
+         arg_max(struct_pack(seq := seq, event := event, end_flag := end_flag, err := error_message), seq)
+           filter (where event in ('registered', 'spawned', 'picked', 'failed', 'succeeded', 'master_done')) as last,
+         arg_max_null(message_id, seq) filter (where event in ('registered', 'picked')) as message_id
+  from acts group by task_id
+)
+select p.task_id, p.parent_task_id,
+       case when f.last.event in ('registered', 'spawned') then 'NEW'
+            when f.last.event = 'picked' then 'PROGRESS'
+            when f.last.event = 'failed' then 'ERROR'
+            when f.last.event = 'succeeded' then
+              case when not coalesce(f.last.end_flag, false) and p.parent_task_id is null then 'SPAWN SUBTASKS' else 'DONE' end
+            when f.last.event = 'master_done' then 'DONE' end as status,
+       case when f.last.event = 'failed' then f.last.err end as error_message,
+       f.message_id, f.last.seq as last_seq
+from parent p left join folded f using (task_id)
+"""
+
+
 def task_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's latest status, error and message id by the status rules."""
     return ledger.task_state(events(spark, data_dir)).drop("last_ts")
