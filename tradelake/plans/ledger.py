@@ -53,6 +53,17 @@ def task_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.task_state(events(spark, data_dir)).drop("last_ts")
 
 
+# Waiting or running tasks and seconds since their status changed, as SQL.
+STALLED_TASKS_SQL = "with state as (" + TASK_STATE_SQL + """),
+ev as (select * from task_events qualify row_number() over (partition by seq order by ts) = 1),
+latest as (select max(ts) as now from task_events)
+select s.task_id, s.status, e.ts as last_ts,
+       cast((epoch_us(l.now) - epoch_us(e.ts)) // 1000000 as bigint) as stalled_seconds
+from state s join ev e on e.seq = s.last_seq cross join latest l
+where s.status in ('NEW', 'PROGRESS')
+"""
+
+
 def stalled_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks waiting or stuck in progress, and for how long, measured up to
     the newest event in the log."""
@@ -61,6 +72,28 @@ def stalled_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.stalled_tasks(ev, now)
 
 
+# Each root's status and its descendants' outcomes, as SQL.
+MASTER_STATUS_SQL = "with state as (" + TASK_STATE_SQL + """),
+ev as (select * from task_events qualify row_number() over (partition by seq order by ts) = 1),
+members as (select distinct task_id, master_task_id from ev where master_task_id is not null),
+counted as (
+  select m.master_task_id,
+         count(*) as descendants,
+         count(*) filter (where s.status = 'DONE') as done,
+         count(*) filter (where s.status = 'ERROR') as errors,
+         count(*) filter (where s.status is null or s.status not in ('DONE', 'ERROR')) as open
+  from members m left join state s on s.task_id = m.task_id
+  group by m.master_task_id
+)
+select r.task_id as root_task_id, r.status,
+       cast(coalesce(c.descendants, 0) as integer) as descendants, cast(coalesce(c.done, 0) as integer) as done,
+       cast(coalesce(c.errors, 0) as integer) as errors, cast(coalesce(c.open, 0) as integer) as open,
+       coalesce(c.descendants, 0) > 0 and coalesce(c.done, 0) = coalesce(c.descendants, 0) as all_done
+from state r left join counted c on c.master_task_id = r.task_id
+where r.parent_task_id is null
+"""
+
+
 def master_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each root task's status and the outcome counts of its descendants."""
     return ledger.master_status(events(spark, data_dir))
