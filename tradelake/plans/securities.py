@@ -73,6 +73,25 @@ def latest_complete_source(security_pages: DataFrame) -> DataFrame:
 # Jobs over a data folder holding the landing and stored tables.
 
 
+# Rows of every good listing page with their place, as SQL.
+PAGE_UNION_SQL = """
+with r as (
+  select * from security_pages qualify row_number() over (partition by request_id order by fetched_at) = 1
+), good as (
+  select load_id, start, json_extract(body, '$.securities.data') as data
+  from r
+  where error is null and body is not null and json_valid(body)
+    and json_type(json_extract(body, '$.securities.data')) = 'ARRAY'
+), positioned as (
+  select load_id, start, data, unnest(range(cast(json_array_length(data) as bigint))) as pos from good
+)
+select load_id, start, cast(pos as integer) as pos,
+       json_extract_string(data, '$[' || pos || '][0]') as secid,
+       cast(json_array_length(json_extract(data, '$[' || pos || ']')) as integer) as width
+from positioned
+"""
+
+
 def page_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every good listing page in request order, duplicates kept."""
     return listing.page_union(listing.listing_responses(read_table(spark, data_dir, "security_pages")))
