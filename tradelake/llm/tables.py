@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.session import new_run_dir
@@ -34,29 +37,37 @@ def membership_bits(values: DataFrame, column: str) -> np.ndarray:
     """A bit table of the 64-bit hashes in ``column``, as 64-bit words.
 
     The table has a fixed size, so the driver holds at most 8 MB and collects
-    at most a million words. A set bit may stand for several hashes: the table
-    only spares work, and an exact join must follow it.
+    at most a million words. Each hash sets two bits, which others may set as
+    well: the table only spares work, and an exact join must follow it.
     """
-    slot = F.shiftrightunsigned(F.col(column), 64 - FILTER_BITS)
-    words = (
-        values.select(
-            F.shiftrightunsigned(slot, 6).alias("word"),
-            _bit_of(slot).alias("bits"),
-        )
-        .groupBy("word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .toArrow()
-    )
+    low = F.col(column).bitwiseAND((1 << FILTER_BITS) - 1)
+    high = F.shiftrightunsigned(column, 64 - FILTER_BITS)
+    slots = values.select(F.explode(F.array(low, high)).alias("slot"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(63).cast("int"))
+    words = slots.groupBy(F.shiftrightunsigned("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return table
 
 
-def _bit_of(slot: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
-
-
 def maybe_member(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which unsigned 64-bit hashes may be in the bit table."""
-    slot = hashes >> np.uint64(64 - FILTER_BITS)
-    return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+    found = _has_bit(table, hashes >> np.uint64(64 - FILTER_BITS))
+    found[found] = _has_bit(table, hashes[found] & np.uint64((1 << FILTER_BITS) - 1))
+    return found
+
+
+def _has_bit(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+
+
+def list_column(values: list[np.ndarray]) -> pa.ListArray:
+    """An Arrow list column of 64-bit integers."""
+    ends = np.cumsum([0, *map(len, values)])
+    flat = np.concatenate(values).view(np.int64) if values else np.zeros(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+
+def small_batches(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch, so that arrays built from them stay small."""
+    return (batch.slice(i, rows) for i in range(0, len(batch), rows))
