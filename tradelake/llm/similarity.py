@@ -6,8 +6,8 @@ shingle are compared. Those that do are first compared through bitmap
 signatures: the bits in which two signatures differ bound the overlap from
 above. The exact intersection of the sorted sets decides about the rest.
 
-Equal sets are one node from the start, and of each group that shares a
-shingle every member is first compared with one member only. What these links
+Equal sets are one node from the start, and every set is first compared only
+with the one that leads most of the groups it shares shingles with. What these links
 join needs no further comparison; the rest of the group is compared in tiles of
 similar size. So a group of thousands of copies costs about as much as its
 members, and no link that joins different groups is lost.
@@ -23,14 +23,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm.components import connected_components
-from tradelake.llm.tables import keep, maybe_member, membership_bits, read_table
+from tradelake.llm.tables import (
+    array_slices,
+    keep,
+    list_column,
+    maybe_member,
+    membership_bits,
+    read_table,
+    small_batches,
+    sum_arrays,
+)
 from tradelake.llm.words import WordHasher, mix, shingle_hashes
 
 # Counters of the shingle frequency sketch, and how they are cut into rows.
 SKETCH_BITS = 20
 SLICE = 1 << 12
-# Bits of a document's signature.
-SIGNATURE_BITS = 1024
+# Bits of the signature of a small set; sets up to 4, 16, ... times as large have
+# signatures as many times longer.
+SIGNATURE_BITS = 512
 
 
 def similar_documents(
@@ -53,8 +63,9 @@ def similar_documents(
         F.col(text_column).cast("string").alias("text"),
     )
     signed = keep(_signatures(rows, width, percent), "signatures")
-    sets = signed.where("n_shingles > 0").groupBy("set_id").agg(F.first("keys").alias("keys"))
-    groups = connected_components(_links(rows, sets, signed, width, percent))
+    nodes = signed.where("n_shingles > 0").dropDuplicates(["set_id"])
+    nodes = keep(nodes.select("set_id", "row_key", F.col("n_shingles").alias("n"), "signature", "keys"), "sets")
+    groups = connected_components(_links(rows, nodes, width, percent))
     placed = signed.select("row_key", "id", "n_shingles", "set_id").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left"
     )
@@ -85,89 +96,98 @@ def keep_one_each(docs: DataFrame, groups: DataFrame, id_column: str = "doc_id",
     return left.join(repeated, same, "left_anti").unionByName(once).drop("_row_key")
 
 
-def _links(rows: DataFrame, sets: DataFrame, signed: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(rows: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between set ids that join the same groups as all links do."""
-    postings = sets.select("set_id", F.explode("keys").alias("key"))
+    postings = nodes.select("set_id", F.explode("keys").alias("key"))
     met = postings.groupBy("key").agg(F.min("set_id").alias("leader"), F.count("*").alias("n"))
     met = keep(met.where("n > 1").select("key", "leader"), "shared-keys")
     members = keep(postings.join(met, "key"), "members")
-    involved = members.select("set_id").distinct()
-    texts = signed.join(involved, "set_id", "left_semi").select("row_key").distinct()
-    sets = keep(_whole_sets(rows, texts, involved, width), "sets")
-
-    first = _verified(members.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), sets, percent)
-    first = keep(first, "leader-links")
-    groups = connected_components(first)
-    members = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "key", "set_id", "leader", F.coalesce("root", "set_id").alias("root")
-    )
-    # A second member of each key, drawn per key, joins most of what is left.
-    members, second = _another_leader(keep(members, "members"), sets, percent)
-    found = first.union(second)
-    groups = connected_components(found)
-    members = members.drop("root").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    members = members.withColumn("root", F.coalesce("root", "set_id"))
-    return found.union(_verified(_tiles(_open_keys(members), sets, percent), sets, percent))
-
 
-def _another_leader(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    members = keep(_open_keys(members), "open-members")
-    drawn = members.groupBy("key").agg(F.min_by("set_id", F.xxhash64("key", "set_id")).alias("drawn"))
-    drawn = members.join(keep(drawn, "drawn"), "key").where("set_id <> leader and drawn <> leader")
-    links = _verified(drawn.select(F.col("set_id").alias("a"), F.col("drawn").alias("b")), sets, percent)
-    return members, keep(links, "drawn-links")
+    def check(pairs: DataFrame) -> DataFrame:
+        return _verified(pairs, rows, nodes, width, percent)
 
-
-def _open_keys(members: DataFrame) -> DataFrame:
-    """The members of the keys in which several groups still meet."""
-    several = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    return members.join(keep(several.where("low < high").select("key"), "open-keys"), "key")
+    leaders = members.groupBy(F.col("set_id").alias("a")).agg(F.mode("leader", True).alias("b"))
+    links = check(leaders)
+    # Copies meet in many keys. The links found in a few keys join most of the
+    # groups, which the pass over all other keys then need not compare again.
+    few = F.pmod("key", F.lit(16)) == 0
+    for part in (few, ~few):
+        roots = connected_components(links).withColumnRenamed("node", "set_id")
+        placed = members.where(part).join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        links = links.union(check(_tiles(keep(placed, "placed-members"), nodes, percent)))
+    return links
 
 
-def _tiles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _tiles(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of different groups that share a key and may be similar enough.
 
-    Sets are banded by size so that similar ones lie in the same or the next
-    band; a tile holds the sets of one key and band.
+    A tile holds the sets of one key and one band of sizes. A set meets those
+    of its size or less, which may lie in the band below its own.
     """
-    band = F.floor(F.log("n") / F.log(F.lit(100.0 / percent)) + 1e-9)
-    sized = members.join(sets.select("set_id", "n", "signature"), "set_id").withColumn("band", band)
-    sized = keep(sized, "tiles")
-    a = sized.select("key", "band", *(F.col(c).alias(f"a_{c}") for c in ("set_id", "root", "n", "signature")))
-    b = sized.select(
-        "key",
-        F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"),
-        *(F.col(c).alias(f"b_{c}") for c in ("set_id", "root", "n", "signature")),
-    )
-    pairs = a.join(b, ["key", "band"]).where("a_set_id < b_set_id and a_root <> b_root").where(_may_link(percent))
+    several = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    several = keep(several.where("low < high").select("key"), "open-keys")
+    sized = members.join(several, "key").join(nodes.select("set_id", "n", "signature"), "set_id")
+    sized = keep(sized.select("key", "set_id", "root", "n", "signature"), "tiles")
+    columns = ("set_id", "root", "n", "signature")
+    small = sized.select("key", _band(F.col("n")).alias("band"), *(F.col(c).alias(f"a_{c}") for c in columns))
+    bands = F.sequence(_band(F.ceil(F.col("n") * percent / 100)), _band(F.col("n")))
+    large = sized.select("key", F.explode(bands).alias("band"), *(F.col(c).alias(f"b_{c}") for c in columns))
+    in_order = "a_n < b_n or (a_n = b_n and a_set_id < b_set_id)"
+    pairs = small.join(large, ["key", "band"]).where("a_root <> b_root").where(in_order).where(_may_link(percent))
     return pairs.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
 
 
+def _band(size: Column) -> Column:
+    """Sizes from a power of four up to the next."""
+    return F.floor((F.length(F.bin(size)) - 1) / 2).cast("int")
+
+
 def _may_link(percent: int) -> Column:
     """Whether the sizes and signatures of a and b allow the wanted overlap.
 
     Each bit holds the parity of the elements hashed to it, so differing bits
     count at most the elements that only one of the sets has.
     """
+    length = F.least(F.size("a_signature"), F.size("b_signature"))
     differ = F.aggregate(
-        F.zip_with("a_signature", "b_signature", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.zip_with(_folded("a_signature", length), _folded("b_signature", length), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
         F.lit(0),
         lambda total, bits: total + bits,
     )
     total = F.col("a_n") + F.col("b_n")
-    most = (total - F.greatest(differ, F.abs(F.col("a_n") - F.col("b_n")))) / 2
-    return 100 * most >= percent * (total - most)
+    most = (total - differ) / 2
+    near = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
+    return near & (100 * most >= percent * (total - most))
+
+
+def _folded(signature: str, length: Column) -> Column:
+    """A signature at the given length, its own or a quarter of it.
+
+    Sets of similar size differ by one step in length at most; the quarters of
+    the longer signature, laid over each other, are its shorter form.
+    """
+
+    def overlay(word: Column, i: Column) -> Column:
+        for quarter in (1, 2, 3):
+            word = word.bitwiseXOR(F.get(signature, (i + length * quarter).cast("int")))
+        return word
+
+    return F.when(F.size(signature) == length, F.col(signature)).otherwise(
+        F.transform(F.slice(signature, 1, length), overlay)
+    )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, each once."""
+def _verified(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose sets are similar enough, each once."""
     pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in ("a", "b"):
-        light = sets.select(
+        light = nodes.select(
             F.col("set_id").alias(side), F.col("n").alias(f"{side}_n"), F.col("signature").alias(f"{side}_signature")
         )
         pairs = pairs.join(light, side)
     pairs = keep(pairs.where(_may_link(percent)).select("a", "b"), "pairs")
+    involved = keep(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "involved")
+    sets = keep(_whole_sets(rows, nodes, involved, width), "sets")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("hashes").alias(f"{side}_hashes")), side)
 
@@ -181,36 +201,29 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 linked[i] = 100 * both >= percent * (len(x) + len(y) - both)
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
-    return pairs.mapInArrow(intersect, "a long, b long")
+    return keep(pairs.mapInArrow(intersect, "a long, b long"), "verified")
 
 
-def _whole_sets(rows: DataFrame, texts: DataFrame, involved: DataFrame, width: int) -> DataFrame:
-    """Sorted shingle sets, sizes and signatures of the sets that met another.
+def _whole_sets(rows: DataFrame, nodes: DataFrame, involved: DataFrame, width: int) -> DataFrame:
+    """The sorted shingle sets of the ``involved`` set ids.
 
-    They are computed again from the texts, so that the many sets that meet no
-    other are never stored.
+    They are computed again from the texts, so that the many sets that resemble
+    no other are never stored.
     """
+    texts = nodes.join(involved, "set_id", "left_semi").select("row_key")
     wanted = rows.sparkSession.sparkContext.broadcast(membership_bits(texts, "row_key"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            batch = batch.filter(pa.array(maybe_member(wanted.value, _unsigned(batch.column("row_key")))))
-            for piece in _pieces(batch):
+            batch = batch.filter(pa.array(maybe_member(wanted.value, batch.column("row_key").to_numpy().view(np.uint64))))
+            for piece in small_batches(batch):
                 sets = _distinct(hasher, piece.column("text"), width)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([_set_id(s) for s in sets], pa.int64()),
-                        pa.array([len(s) for s in sets], pa.int32()),
-                        _lists([_signature(s) for s in sets]),
-                        _lists([s.view(np.int64) for s in sets]),
-                    ],
-                    ["set_id", "n", "signature", "hashes"],
-                )
+                ids = pa.array([_set_id(s) for s in sets], pa.int64())
+                yield pa.RecordBatch.from_arrays([ids, list_column(sets)], ["set_id", "hashes"])
 
-    schema = "set_id long, n int, signature array<long>, hashes array<long>"
-    built = rows.select("row_key", "text").mapInArrow(build, schema)
-    return built.join(keep(involved, "involved"), "set_id", "left_semi").dropDuplicates(["set_id"])
+    built = rows.select("row_key", "text").mapInArrow(build, "set_id long, hashes array<long>")
+    return built.join(involved, "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
 def _signatures(rows: DataFrame, width: int, percent: int) -> DataFrame:
@@ -222,24 +235,26 @@ def _signatures(rows: DataFrame, width: int, percent: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            for piece in _pieces(batch):
+            for piece in small_batches(batch):
                 sets = _distinct(hasher, piece.column("text"), width)
                 keys = []
                 for s in sets:
                     rarest = np.argsort(sketch.value[s >> np.uint64(64 - SKETCH_BITS)], kind="stable")
-                    keys.append(s[rarest[: len(s) - (percent * len(s) + 99) // 100 + 1]].view(np.int64) if len(s) else s)
+                    keys.append(s[rarest[: len(s) - (percent * len(s) + 99) // 100 + 1]] if len(s) else s)
                 yield pa.RecordBatch.from_arrays(
                     [
                         piece.column("row_key"),
                         piece.column("id"),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                        _lists(keys),
+                        list_column([_signature(s) for s in sets]),
+                        list_column(keys),
                     ],
-                    ["row_key", "id", "n_shingles", "set_id", "keys"],
+                    ["row_key", "id", "n_shingles", "set_id", "signature", "keys"],
                 )
 
-    return rows.mapInArrow(sign, f"row_key long, id {id_type}, n_shingles long, set_id long, keys array<long>")
+    columns = f"row_key long, id {id_type}, n_shingles long, set_id long, signature array<long>, keys array<long>"
+    return rows.mapInArrow(sign, columns)
 
 
 def _shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
@@ -253,34 +268,18 @@ def _shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, total = WordHasher(), np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in batches:
-            for piece in _pieces(batch):
+            for piece in small_batches(batch):
                 hashes, _ = shingle_hashes(*hasher.hash_texts(piece.column("text")), width)
                 np.add(total, np.bincount(hashes >> np.uint64(64 - SKETCH_BITS), minlength=len(total)), out=total)
-        yield _slices({i: part for i, part in enumerate(total.reshape(-1, SLICE)) if part.any()})
+        yield array_slices({i: part for i, part in enumerate(total.reshape(-1, SLICE)) if part.any()})
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, part in zip(batch.column("slice").to_pylist(), batch.column("counts"), strict=True):
-                total[i] = total.get(i, 0) + part.values.to_numpy()
-        yield _slices(total)
-
-    schema = "slice int, counts array<long>"
-    slices = texts.mapInArrow(count, schema).repartition("slice").mapInArrow(add_up, schema).toArrow()
-    sketch = np.zeros((1 << SKETCH_BITS) // SLICE * SLICE, np.int64).reshape(-1, SLICE)
-    for i, part in zip(slices["slice"].to_pylist(), slices["counts"], strict=True):
-        sketch[i] = part.values.to_numpy()
+    counted = sum_arrays(texts.mapInArrow(count, "slice int, counts array<long>"))
+    sketch = np.zeros(1 << SKETCH_BITS, np.int64).reshape(-1, SLICE)
+    for i, part in counted.items():
+        sketch[i] = part
     return sketch.reshape(-1)
 
 
-def _slices(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), _lists(list(parts.values()))], ["slice", "counts"])
-
-
-def _pieces(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(i, rows) for i in range(0, len(batch), rows))
-
-
 def _distinct(hasher: WordHasher, texts: pa.Array, width: int) -> list[np.ndarray]:
     hashes, bounds = shingle_hashes(*hasher.hash_texts(texts), width)
     return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -292,21 +291,13 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
-    odd = np.bincount(shingles & np.uint64(SIGNATURE_BITS - 1), minlength=SIGNATURE_BITS) & 1
+    bits = SIGNATURE_BITS
+    while bits < len(shingles):
+        bits *= 4
+    odd = np.bincount(shingles & np.uint64(bits - 1), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _unsigned(column: pa.Array) -> np.ndarray:
-    return column.to_numpy().view(np.uint64)
-
-
-def _lists(values: list[np.ndarray]) -> pa.ListArray:
-    """A list column of 64-bit integers."""
-    ends = np.cumsum([0, *map(len, values)])
-    flat = np.concatenate(values).astype(np.int64, copy=False) if values else np.zeros(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
-
-
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles: per
     document its id, the size of its set and the smallest id of its group."""

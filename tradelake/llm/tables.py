@@ -71,3 +71,26 @@ def list_column(values: list[np.ndarray]) -> pa.ListArray:
 def small_batches(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
     """Slices of a batch, so that arrays built from them stay small."""
     return (batch.slice(i, rows) for i in range(0, len(batch), rows))
+
+
+def array_slices(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Numbered arrays as rows of (slice, counts)."""
+    return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), list_column(list(parts.values()))], ["slice", "counts"])
+
+
+def sum_arrays(slices: DataFrame) -> dict[int, np.ndarray]:
+    """Add up the arrays in ``slices`` (slice, counts) by slice number.
+
+    Slices are added where they arrive, one row at a time, so a task holds one
+    array per slice however many tasks sent one; the driver gets the sums.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, part in zip(batch.column("slice").to_pylist(), batch.column("counts"), strict=True):
+                total[i] = total.get(i, 0) + part.values.to_numpy()
+        yield array_slices(total)
+
+    sums = slices.repartition("slice").mapInArrow(add_up, slices.schema).toArrow()
+    return {i: part.values.to_numpy() for i, part in zip(sums["slice"].to_pylist(), sums["counts"], strict=True)}

@@ -39,7 +39,11 @@ class WordHasher:
     def hash_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All word hashes in order, and for each text where its words begin
         (one more entry marks the end of the last)."""
-        data, offsets = text_bytes(texts)
+        return self.hash_bytes(*text_bytes(texts))[:2]
+
+    def hash_bytes(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``hash_texts`` for texts laid end to end; also returns the byte
+        at which each word begins."""
         hashes, starts, begin = [], [], 0
         while begin < len(data):
             end = self._word_end(data, min(begin + PIECE, len(data)))
@@ -48,8 +52,9 @@ class WordHasher:
             starts.append(at + begin)
             begin = end
         if not hashes:
-            return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-        return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+            return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64)
+        at = np.concatenate(starts)
+        return np.concatenate(hashes), np.searchsorted(at, offsets), at
 
     def _word_end(self, data: np.ndarray, end: int) -> int:
         """The first separator at or after ``end``, or the end of the data."""
