@@ -150,7 +150,7 @@ def _passages_with_hits(batch: pa.RecordBatch, hasher: WordHasher, known: np.nda
     apart = np.ones(len(at), bool)
     apart[1:] = (text[1:] != text[:-1]) | (at[1:] - at[:-1] > 2 * WINDOW)
     first = np.flatnonzero(apart)
-    last = np.append(first[1:], len(at))
+    last = np.append(first[1:], len(at))[: len(first)]
     begin = np.maximum(at[first] - WINDOW, bounds[text[first]])
     end = np.minimum(at[last - 1] + 2 * WINDOW, bounds[text[first] + 1])
     rows = pa.array(text[first])
