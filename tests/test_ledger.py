@@ -100,6 +100,7 @@ def test_request_validation_defaults_and_reasons(spark):
         envelope("5-0", "RetryTask", "{}"),
         envelope("6-0", "securitieshistory", "{}"),
         envelope("7-0", "FinamSecPrepare", '{"truncate": "true", "is_traded": "x"}'),
+        envelope("8-0", "FinamSecPrepare", '{"is_traded": "99999999999"}'),
     ]
     got = {r["message_id"]: r for r in messages.request_validate(spark.createDataFrame(rows, ENVELOPES)).collect()}
     assert got["1-0"]["params"] == {"start": "400", "truncate": "false"}
@@ -109,6 +110,7 @@ def test_request_validation_defaults_and_reasons(spark):
     assert got["5-0"]["reason"] == "missing:task_id"
     assert got["6-0"]["reason"] == "unknown_type"
     assert got["7-0"]["reason"] == "invalid:is_traded"
+    assert got["8-0"]["reason"] == "invalid:is_traded"
 
 
 def test_date_fanout_and_child_ids(spark):

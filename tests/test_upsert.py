@@ -57,3 +57,19 @@ def test_keys_stay_unique_and_source_wins(spark, old, new):
     source = spark.createDataFrame([(k, None, v) for k, v in new.items()], "k string, v string, w int")
     got = {r["k"]: r["w"] for r in keyed_upsert(target, source, ["k"], TS).collect()}
     assert got == {**old, **new}
+
+
+def test_batch_time_does_not_depend_on_the_host_zone(spark, monkeypatch):
+    import time
+
+    from tradelake.operators.upsert import ts_literal
+
+    noon = dt.datetime(2025, 1, 1, 12)
+    monkeypatch.setenv("TZ", "Europe/Moscow")
+    time.tzset()
+    try:
+        text = spark.range(1).select(ts_literal(noon).cast("string").alias("t")).first()["t"]
+    finally:
+        monkeypatch.delenv("TZ")
+        time.tzset()
+    assert text == "2025-01-01 12:00:00"

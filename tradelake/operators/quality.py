@@ -47,19 +47,17 @@ def row_reasons_sql(cells: str, spec: TableSpec) -> str:
     return f"CASE WHEN size({cells}) != {len(spec.columns)} THEN array('width') ELSE {detail} END"
 
 
-def row_reasons(cells: Column | str, spec: TableSpec) -> Column:
+def row_reasons(cells: str, spec: TableSpec) -> Column:
     """Sorted, distinct violations of one positional row against ``spec``;
     an empty array when the row is valid. A wrong width is the only reason
     given for such a row."""
-    name = cells if isinstance(cells, str) else "cells"
-    return F.expr(row_reasons_sql(name, spec))
+    return F.expr(row_reasons_sql(cells, spec))
 
 
-def bind(cells: Column | str, spec: TableSpec) -> list[Column]:
+def bind(cells: str, spec: TableSpec) -> list[Column]:
     """The typed data columns of ``spec`` bound from positional cells."""
-    name = cells if isinstance(cells, str) else "cells"
     return [
-        F.expr(f"{_cast_sql(_cell_sql(name, i), col.dtype)} AS `{col.name}`") for i, col in enumerate(spec.columns)
+        F.expr(f"{_cast_sql(_cell_sql(cells, i), col.dtype)} AS `{col.name}`") for i, col in enumerate(spec.columns)
     ]
 
 

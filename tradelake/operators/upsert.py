@@ -19,9 +19,8 @@ AUDIT = ("sys_created", "sys_updated")
 def ts_literal(batch_ts: dt.datetime | str | Column) -> Column:
     if isinstance(batch_ts, Column):
         return batch_ts.cast("timestamp_ntz")
-    if isinstance(batch_ts, str):
-        batch_ts = dt.datetime.fromisoformat(batch_ts)
-    return F.lit(batch_ts).cast("timestamp_ntz")
+    # As text, so that the time zone of the host plays no part.
+    return F.lit(str(batch_ts)).cast("timestamp_ntz")
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:

@@ -35,7 +35,7 @@ def checked_rows(responses: DataFrame, loads: DataFrame) -> tuple[DataFrame, Dat
     """(typed valid rows, rejected rows) of the waves the given loads keep."""
     rows = listing.kept_rows(responses, loads)
     valid, rejected = split_valid(rows, SECURITIES)
-    typed = valid.select("load_id", "first_fetched_at", "start", "pos", *bind(F.col("cells"), SECURITIES))
+    typed = valid.select("load_id", "first_fetched_at", "start", "pos", *bind("cells", SECURITIES))
     # Repeated copies of a page repeat its rejects; they are few and compact.
     return typed, rejected.dropDuplicates(["request_id", "pos"])
 
@@ -65,7 +65,7 @@ def latest_complete_source(security_pages: DataFrame) -> DataFrame:
     ).filter(F.col("load_id").isNotNull())
     rows = listing.kept_rows(responses, scan.join(newest, "load_id", "left_semi"))
     rows = rows.filter((F.size("cells") == len(SECURITIES.columns)) & cell(F.col("cells"), 0).isNotNull())
-    typed = rows.select("start", "pos", *bind(F.col("cells"), SECURITIES))
+    typed = rows.select("start", "pos", *bind("cells", SECURITIES))
     return latest_per_key(typed, KEY, [F.col("start"), F.col("pos")]).drop("start", "pos")
 
 

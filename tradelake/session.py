@@ -64,6 +64,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tradelake-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return jsc.getCheckpointDir().get()
