@@ -128,7 +128,7 @@ def _seeds(words: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
         total = np.full(len(words), weights[-1 - number], np.uint64)
         for i, compared in enumerate(mask):
             if compared == "1":
-                total[: len(words) - i] += words[i:] * weights[i]
+                total[: max(0, len(words) - i)] += words[i:] * weights[i]
         found.append(np.where(left >= len(mask), mix(total), np.uint64(0)))
     return found
 

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import LongType, NumericType
 
 from tradelake.llm.tables import keep, read_table
 
@@ -89,7 +89,7 @@ def _text_number(value: Column, skip: int) -> Column:
     return F.conv(F.rpad(F.substring(F.hex(part), 1, 12), 12, "0"), 16, 10).cast("double")
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _hilbert_index(cells: pd.Series) -> pd.Series:
     """Place of each cell on the Hilbert curve through all cells.
 
