@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.tables import read_table
 
-# Nodes a task's trie may hold before it starts anew; bounds its memory.
-TRIE_NODES = 400_000
+# Nodes after which a task's trie starts anew with the next text; bounds its memory.
+TRIE_NODES = 800_000
 WORD_START = "▁"
 
 
@@ -46,8 +46,10 @@ class WordTrie:
     """
 
     def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores), default=1)
+        # Pieces with their scores, and the other endings of pieces without one:
+        # where a string is neither, no longer one can be a piece either.
+        self.endings: dict[str, float | None] = {p[i:]: None for p in scores for i in range(1, len(p))}
+        self.endings |= scores
         self.byte_score = min(scores.values(), default=0.0) - 10.0
         self._clear()
 
@@ -57,15 +59,18 @@ class WordTrie:
         self.tokens = [0]
         self.known: dict[str, int] = {}
 
-    def count(self, word: str) -> int:
-        """The number of pieces in the likeliest split of a word; among equally
-        likely splits the one whose last piece is shortest."""
-        found = self.known.get(word)
-        if found is None:
-            if len(self.best) > TRIE_NODES:
-                self._clear()
-            found = self.known[word] = self._insert(WORD_START + word)
-        return found
+    def count(self, text: str) -> int:
+        """The number of pieces in the likeliest split of each word, summed over
+        a text; among equally likely splits that with the shortest last piece."""
+        if len(self.best) > TRIE_NODES:
+            self._clear()
+        known, total = self.known, 0
+        for word in text.split():
+            found = known.get(word)
+            if found is None:
+                found = known[word] = self._insert(WORD_START + word)
+            total += found
+        return total
 
     def _insert(self, word: str) -> int:
         path = [0]
@@ -75,8 +80,10 @@ class WordTrie:
                 node = self.children[path[-1], letter] = len(self.best)
                 size = len(letter.encode("utf-8", "replace"))
                 score, tokens = self.best[path[-1]] + size * self.byte_score, self.tokens[path[-1]] + size
-                for begin in range(end - 1, max(0, end - self.longest) - 1, -1):
-                    piece = self.scores.get(word[begin:end])
+                for begin in range(end - 1, -1, -1):
+                    piece = self.endings.get(word[begin:end], math.inf)
+                    if piece == math.inf:
+                        break
                     if piece is not None and self.best[path[begin]] + piece > score:
                         score, tokens = self.best[path[begin]] + piece, self.tokens[path[begin]] + 1
                 self.best.append(score)
@@ -97,7 +104,7 @@ def count_tokens(docs: DataFrame, scores: dict[str, float], text_column: str = "
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trie = WordTrie(vocabulary.value)
         for texts in columns:
-            yield pa.array([sum(map(trie.count, (text.as_py() or "").split())) for text in texts], pa.int64())
+            yield pa.array([trie.count(text or "") for text in texts.to_pylist()], pa.int64())
 
     return docs.withColumn("n_tokens", F.arrow_udf(count, "long")(F.col(text_column).cast("string")))
 
