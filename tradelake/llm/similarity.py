@@ -99,18 +99,21 @@ def keep_one_each(docs: DataFrame, groups: DataFrame, id_column: str = "doc_id",
 def _links(rows: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between set ids that join the same groups as all links do."""
     postings = nodes.select("set_id", F.explode("keys").alias("key"))
-    met = postings.groupBy("key").agg(F.min("set_id").alias("leader"), F.count("*").alias("n"))
-    met = keep(met.where("n > 1").select("key", "leader"), "shared-keys")
-    members = keep(postings.join(met, "key"), "members")
+    ends = F.min("set_id").alias("leader"), F.max("set_id").alias("last")
+    met = postings.groupBy("key").agg(*ends, F.count("*").alias("n")).where("n > 1")
+    met = keep(met, "shared-keys")
+    # Most keys join two sets, which are a pair at once.
+    two = met.where("n = 2").select(F.col("leader").alias("a"), F.col("last").alias("b"))
+    members = keep(postings.join(met.where("n > 2").select("key", "leader"), "key"), "members")
 
     def check(pairs: DataFrame) -> DataFrame:
         return _verified(pairs, rows, nodes, width, percent)
 
     leaders = members.groupBy(F.col("set_id").alias("a")).agg(F.mode("leader", True).alias("b"))
-    links = check(leaders)
+    links = check(leaders.union(two))
     # Copies meet in many keys. The links found in a few keys join most of the
     # groups, which the pass over all other keys then need not compare again.
-    few = F.pmod("key", F.lit(16)) == 0
+    few = F.pmod("key", F.lit(256)) == 0
     for part in (few, ~few):
         roots = connected_components(links).withColumnRenamed("node", "set_id")
         placed = members.where(part).join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

@@ -13,10 +13,17 @@ from tradelake.session import new_run_dir
 
 # Bits of a membership filter: 8 MB whatever the number of values in it.
 FILTER_BITS = 26
+# Bytes of text that a Python task receives at once.
+BATCH_BYTES = 8 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a data folder."""
+    """The Parquet table ``name`` of a data folder.
+
+    Texts go to Python tasks in batches of a few megabytes, however long they
+    are, so that a task's memory does not depend on them.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

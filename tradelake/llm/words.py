@@ -11,7 +11,7 @@ WHITE_SPACE = bytes([32, *range(9, 14)])
 NOT_WORD = bytes(c for c in range(128) if not chr(c).isalnum())
 
 # Bytes hashed at once; bounds the working memory for texts of any length.
-PIECE = 1 << 20
+PIECE = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
 
