@@ -41,6 +41,8 @@ SLICE = 1 << 12
 # Bits of the signature of a small set; sets up to 4, 16, ... times as large have
 # signatures as many times longer.
 SIGNATURE_BITS = 512
+# Sets that a set is first compared with where many share a shingle.
+SAMPLE = 16
 
 
 def similar_documents(
@@ -104,19 +106,21 @@ def _links(rows: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataF
     met = keep(met, "shared-keys")
     # Most keys join two sets, which are a pair at once.
     two = met.where("n = 2").select(F.col("leader").alias("a"), F.col("last").alias("b"))
-    members = keep(postings.join(met.where("n > 2").select("key", "leader"), "key"), "members")
+    members = keep(postings.join(met.where("n > 2").select("key", "leader", "n"), "key"), "members")
 
     def check(pairs: DataFrame) -> DataFrame:
         return _verified(pairs, rows, nodes, width, percent)
 
     leaders = members.groupBy(F.col("set_id").alias("a")).agg(F.mode("leader", True).alias("b"))
     links = check(leaders.union(two))
-    # Copies meet in many keys. The links found in a few keys join most of the
-    # groups, which the pass over all other keys then need not compare again.
-    few = F.pmod("key", F.lit(256)) == 0
-    for part in (few, ~few):
+    # Where many copies meet, links between a few of them join most of the
+    # groups: each set is compared with about SAMPLE others in some of its keys
+    # first, and only what is still apart is compared in full.
+    part = F.pmod(F.xxhash64("set_id", "key"), F.ceil(F.col("n") / SAMPLE))
+    some = members.where(F.pmod("key", F.lit(8)) == 0).withColumn("key", F.xxhash64("key", part))
+    for compared in (some, members):
         roots = connected_components(links).withColumnRenamed("node", "set_id")
-        placed = members.where(part).join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        placed = compared.join(roots, "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
         links = links.union(check(_tiles(keep(placed, "placed-members"), nodes, percent)))
     return links
 
