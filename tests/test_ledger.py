@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tradelake.operators import ledger, messages
 
 EVENTS = (
@@ -148,3 +150,39 @@ def test_routing_errors(spark):
         "2-0": (None, 'No task settings["type"] found for RetryTask'),
         "3-0": (None, "No task settings found for SecuritiesHistoryV2"),
     }
+
+
+def test_message_values_keep_their_text(spark):
+    from tradelake.operators.messages import text_values
+
+    # A made-up message with numbers that a JSON parser would shorten.
+    message = '{"a": 1.50, "b": "2.0, 3", "c": {"d": [1]}, "e": true, "f": 12345678901234567890.12345678901234567890, "g": null}'
+    got = spark.range(1).select(text_values(F.lit(message)).alias("m")).first()["m"]
+    assert got == {"a": "1.50", "b": "2.0, 3", "c": '{"d":[1]}', "e": "true", "f": "12345678901234567890.12345678901234567890", "g": None}
+
+
+def test_new_ids_differ_from_those_of_neighbours(spark):
+    from tradelake.functions.ids import message_id_order, relayed_message_id, spawned_message_id
+
+    ids = spark.createDataFrame([("1000-0",), ("1000-1",), ("1001-0",), ("1002-0",)], "id string")
+    new = ids.select(relayed_message_id(F.col("id")).alias("id")).union(ids.select(spawned_message_id(F.lit(1000), F.md5("id"))))
+    assert ids.union(new).distinct().count() == 12
+    order = [r[0] for r in ids.select("id", relayed_message_id(F.col("id")).alias("new")).orderBy(message_id_order(F.col("new"))).collect()]
+    assert order == ["1000-0", "1000-1", "1001-0", "1002-0"]
+
+
+def test_lost_tasks_are_sent_again_after_the_end_of_the_topic(spark):
+    from tradelake.plans.ledger import retry_envelopes
+
+    # Made-up events: a failed, b was picked again, c raised but has no envelope.
+    events = spark.createDataFrame(
+        [(1, "a", "picked", None), (2, "a", "failed", "no answer"), (3, "b", "failed", "x"), (4, "b", "picked", None), (5, "c", "raised", "y")],
+        "seq long, task_id string, event string, error_message string",
+    )
+    envelopes = spark.createDataFrame(
+        [("10-0", "tasks_topic", '{"id": "a"}', "{}"), ("12-0", "tasks_topic", '{"id": "a"}', '{"x": 1}'), ("20-3", "tasks_topic", '{"id": "b"}', "{}")],
+        "message_id string, topic string, header string, message string",
+    )
+    (row,) = retry_envelopes(events, envelopes).collect()
+    assert (row["task_id"], row["last_event"], row["error_message"], row["source_message_id"], row["message"]) == ("a", "failed", "no answer", "12-0", '{"x": 1}')
+    assert int(row["message_id"].split("-")[0]) > 20

@@ -11,77 +11,32 @@ tables as ``<table>.parquet``. The result is shown, or written as Parquet to
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from types import ModuleType
 
-from tradelake.plans import dictionaries, dividends, history, ledger, reports, securities
+from tradelake.plans import dictionaries, dividends, fetching, history, ledger, reports, securities
 from tradelake.session import build_session
 from tradelake.streaming import dividends as dividend_stream
 from tradelake.streaming import history as history_stream
 from tradelake.streaming import ledger as ledger_stream
 from tradelake.streaming import topics
 
-JOBS = {
-    "load_securities": securities.load_securities,
-    "keyed_upsert": securities.keyed_upsert_latest,
-    "truncate_reload": securities.truncate_reload_latest,
-    "offset_paged_scan": securities.offset_paged_scan,
-    "fetch_summary": securities.fetch_summary,
-    "page_union": securities.page_union,
-    "load_dictionaries": dictionaries.load_dictionaries,
-    "request_plan": dictionaries.request_plan,
-    "dependent_scan": dictionaries.dependent_scan,
-    "board_hierarchy": dictionaries.board_hierarchy,
-    "history_with_market": dictionaries.history_with_market,
-    "http_fetch": dictionaries.http_fetch,
-    "load_history": history.load_history,
-    "block_decode": history.block_decode,
-    "typed_projection": history.typed_projection,
-    "constraint_check": history.constraint_check,
-    "cursor_paged_scan": history.cursor_paged_scan,
-    "affected_months": history.affected_months,
-    "failed_loads": history.failed_loads,
-    "load_rejects": history.load_rejects,
-    "predicate_delete": history.predicate_delete,
-    "history_request_plan": history.history_request_plan,
-    "prepare_dividends": dividends.prepare_dividends,
-    "worklist_reset": dividends.worklist_reset,
-    "load_dividends": dividends.load_dividends,
-    "page_classify": dividends.page_classify,
-    "html_table_rows": dividends.html_table_rows,
-    "dividend_typing": dividends.dividend_typing,
-    "dividend_dedup": dividends.dividend_dedup,
-    "dividend_upsert": dividends.dividend_upsert,
-    "page_archive": dividends.page_archive,
-    "page_scan": dividends.page_scan,
-    "reparse_archived_pages": dividends.reparse_archived_pages,
-    "nonqual_shares": reports.nonqual_shares,
-    "security_screen": reports.security_screen,
-    "distinct_keys": reports.distinct_keys,
-    "screen_dividends": reports.screen_dividends,
-    "screen_history": reports.screen_history,
-    "security_interval_scan": reports.security_interval_scan,
-    "table_scan": reports.table_scan,
-    "task_state": ledger.task_state,
-    "task_lookup": ledger.task_lookup,
-    "task_lineage": ledger.task_lineage,
-    "master_status": ledger.master_status,
-    "stalled_tasks": ledger.stalled_tasks,
-    "append_unique": ledger.append_unique,
-    "pending_messages": ledger.pending_messages,
-    "consumer_lag": ledger.consumer_lag,
-    "request_validate": ledger.request_validate,
-    "task_route": ledger.task_route,
-    "date_fanout": ledger.date_fanout,
-    "subtask_spawn": ledger.subtask_spawn,
-    "task_register": ledger.task_register,
-    "envelope_publish": ledger.envelope_publish,
-    "task_intake": topics.task_intake,
-    "topic_relay": topics.topic_relay,
-    "envelope_consume": topics.envelope_consume,
-    "task_ledger_stream": ledger_stream.task_ledger_stream,
-    "history_stream_load": history_stream.history_stream_load,
-    "dividend_stream_load": dividend_stream.dividend_stream_load,
-}
+MODULES = (
+    securities, dictionaries, history, dividends, reports, ledger, fetching, topics, ledger_stream, history_stream, dividend_stream,
+)
+
+
+def is_job(value: object, module: ModuleType) -> bool:
+    """Whether ``value`` is a function of ``module`` that takes (spark, data_dir)."""
+    return (
+        inspect.isfunction(value)
+        and value.__module__ == module.__name__
+        and list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]
+    )
+
+
+JOBS = {name: value for module in MODULES for name, value in vars(module).items() if is_job(value, module)}
 
 
 def main(argv: list[str] | None = None) -> int:

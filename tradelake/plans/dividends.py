@@ -121,8 +121,9 @@ def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     last = latest_per_key(
         pages.select("secid", "fetched_at", "fetch_id"), ["secid"], [F.col("fetched_at"), F.col("fetch_id")]
     ).select("secid", "fetch_id")
-    chosen = last.join(pages.select("fetch_id", "url", "html", "fetch_error"), "fetch_id")
-    return worklist.join(chosen, "secid", "left").select(
+    # Page text takes part in one join only, after all others.
+    chosen = worklist.join(last, "secid", "left")
+    return chosen.join(pages.select("fetch_id", "url", "html", "fetch_error"), "fetch_id", "left").select(
         "secid",
         "fetch_id",
         "url",
@@ -178,11 +179,12 @@ def prepare_dividends(
     batch_ts: dt.datetime | None = None,
     screen: Screen = MAIN_BOARD_SHARES,
     truncate: bool = False,
-    parent_task_id: str = "prepare-dividends",
+    parent_task_id: str | None = None,
 ) -> DataFrame:
     """Screen securities, reset their worklist rows (inserting new ones), and
     emit one page task per screened security to the work topic and ledger.
-    Stored dividends are never touched, even with ``truncate``."""
+    Stored dividends are never touched, even with ``truncate``. The tasks
+    belong to ``parent_task_id``, by default one parent per ``batch_ts``."""
     securities = read_table(spark, data_dir, "securities_dict")
     worklist = read_table(spark, data_dir, "finam_data")
     ts = batch_ts or latest_fetch_time(worklist, "sys_created")
@@ -190,10 +192,10 @@ def prepare_dividends(
     out = new_run_dir(spark, "prepare_dividends")
     write_table(new_worklist, f"{out}/finam_data")
     children = spawn_children(
-        actions.select(F.lit(parent_task_id).alias("parent_task_id"), F.col("secid").alias("child_key")),
+        actions.select(F.lit(parent_task_id or f"prepare-dividends-{ts}").alias("parent_task_id"), F.col("secid").alias("child_key")),
         "FinamSecDiv",
         F.to_json(F.struct(F.col("child_key").alias("secid"))),
     )
     children.write.mode("overwrite").parquet(f"{out}/task_status")
-    subtask_envelopes(children).write.mode("overwrite").parquet(f"{out}/tasks_topic")
+    subtask_envelopes(children, F.unix_millis(F.lit(str(ts)).cast("timestamp"))).write.mode("overwrite").parquet(f"{out}/tasks_topic")
     return spark.read.parquet(f"{out}/finam_data")

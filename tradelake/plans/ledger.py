@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.functions.ids import message_id_order, shifted_message_id
+from tradelake.functions.ids import child_task_id, message_id_order, relayed_message_id
 from tradelake.operators import ledger, messages
 from tradelake.operators.ledger import subtask_envelopes
 from tradelake.session import new_run_dir
@@ -288,16 +288,17 @@ def subtask_spawn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child tasks of valid history and dividend-screen requests, appended to
     the ledger and the work topic. Ids are stable, so a replay spawns the
     same children."""
-    children = messages.subtask_spawn(
-        read_table(spark, data_dir, "task_messages"), read_table(spark, data_dir, "securities_dict")
-    ).select("parent_task_id", "child_key", "child_type", "child_task_id", "master_task_id", "message", "status")
+    envelopes = read_table(spark, data_dir, "task_messages")
+    children = messages.subtask_spawn(envelopes, read_table(spark, data_dir, "securities_dict")).select("parent_task_id", "child_key", "child_type", "child_task_id", "master_task_id", "message", "status")
     out = new_run_dir(spark, "subtask_spawn")
     children.write.mode("overwrite").parquet(f"{out}/children")
     written = spark.read.parquet(f"{out}/children")
     written.select(
         F.col("child_task_id").alias("task_id"), "parent_task_id", "status"
     ).write.mode("append").parquet(f"{out}/task_status")
-    subtask_envelopes(written).write.mode("append").parquet(f"{out}/tasks_topic")
+    # The children follow everything that the topics hold.
+    last_ms = envelopes.agg(F.max(message_id_order(F.col("message_id"))["ms"])).first()[0] or 0
+    subtask_envelopes(written, F.lit(last_ms + 1)).write.mode("append").parquet(f"{out}/tasks_topic")
     return written
 
 
@@ -327,7 +328,7 @@ def publish_envelopes(requests: DataFrame, topic: str = messages.FRONT_TOPIC) ->
         F.lit(topic).alias("topic"),
         header.alias("header"),
         F.to_json("params").alias("message"),
-        shifted_message_id(F.col("message_id")).alias("message_id"),
+        relayed_message_id(F.col("message_id")).alias("message_id"),
     )
 
 
@@ -345,3 +346,97 @@ def relay(spark: SparkSession, data_dir: str) -> DataFrame:
     front = read_table(spark, data_dir, "task_messages").filter(F.col("topic") == messages.FRONT_TOPIC)
     return ledger.relay_envelopes(front)
 
+
+
+def retry_envelopes(ev: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Work envelopes of the tasks whose last event is a failure, unchanged but
+    for a new id after the end of the topic."""
+    last = ev.groupBy("task_id").agg(F.max_by(F.struct("event", "error_message"), "seq").alias("last"))
+    lost = last.filter(F.col("last.event").isin("failed", "raised"))
+    order = message_id_order(F.col("message_id"))
+    work = envelopes.filter(F.col("topic") == messages.TASKS_TOPIC)
+    first_ms, last_ms = work.agg(F.min(order["ms"]), F.max(order["ms"])).first()
+    sent = messages.decode_envelopes(work).filter("task_id is not null").groupBy("task_id").agg(
+        F.max_by(F.struct("message_id", "header", "message"), order).alias("sent")
+    )
+    # All ids move by one distance, so they stay distinct and in order.
+    distance = (last_ms or 0) - (first_ms or 0) + 1
+    return lost.join(sent, "task_id").select(
+        "task_id",
+        F.col("last.event").alias("last_event"),
+        F.col("last.error_message").alias("error_message"),
+        F.col("sent.message_id").alias("source_message_id"),
+        F.lit(messages.TASKS_TOPIC).alias("topic"),
+        F.col("sent.header").alias("header"),
+        F.col("sent.message").alias("message"),
+        relayed_message_id(F.col("sent.message_id"), distance).alias("message_id"),
+    )
+
+
+def retry_failed_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put tasks that failed, or whose handler raised, back on the work topic
+    and set them to NEW in the ledger. A rerun of the same retry replaces its
+    own envelopes, so no task is published twice."""
+    ev = events(spark, data_dir)
+    out = new_run_dir(spark, "retry_failed_tasks")
+    upto = ev.agg(F.max("seq")).first()[0] or 0
+    batch = f"{out}/{messages.TASKS_TOPIC}/upto={upto}"
+    retry_envelopes(ev, read_table(spark, data_dir, "task_messages")).write.mode("overwrite").parquet(batch)
+    retried = spark.read.parquet(batch)
+    state = ledger.task_state(ev).join(retried.select("task_id", F.lit(True).alias("retried")), "task_id", "left")
+    state.select(
+        "task_id",
+        "parent_task_id",
+        F.when(F.col("retried"), F.lit(ledger.NEW)).otherwise(F.col("status")).alias("status"),
+        F.when(F.col("retried").isNull(), F.col("error_message")).alias("error_message"),
+    ).write.mode("overwrite").parquet(f"{out}/task_status")
+    return retried
+
+
+# Children whose id is not the MD5 of parent and key, as SQL.
+SPAWN_LINEAGE_CHECK_SQL = """
+with keyed as (
+  select distinct master_task_id as root_task_id, parent_task_id, child_type, child_task_id,
+         case when json_valid(message) then case child_type
+           when 'SecuritiesHistorySub' then json_extract_string(message, '$.moex_call.query_params.date')
+           when 'FinamSecDiv' then json_extract_string(message, '$.secid')
+           when 'UploadSecuritiesDictionary' then json_extract_string(message, '$.start') end end as child_key
+  from spawned_tasks
+), ids as (
+  select parent_task_id, child_type, child_key, count(distinct child_task_id) as n from keyed group by all
+)
+select k.root_task_id, k.parent_task_id, k.child_type, k.child_key, k.child_task_id,
+       case when k.child_key is not null then md5(k.parent_task_id || '|' || k.child_key) end as stable_id,
+       k.child_key is not null and coalesce(i.n, 0) > 1 as spawned_twice
+from keyed k left join ids i using (parent_task_id, child_type, child_key)
+where k.child_key is null or k.child_task_id != md5(k.parent_task_id || '|' || k.child_key)
+"""
+# Where the message of a child holds its key.
+CHILD_KEYS = {
+    "SecuritiesHistorySub": "$.moex_call.query_params.date",
+    "FinamSecDiv": "$.secid",
+    "UploadSecuritiesDictionary": "$.start",
+}
+
+
+def spawn_lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spawned children whose id is not the stable id of parent and key, and
+    whether the same child was spawned under another id too."""
+    spawned = read_table(spark, data_dir, "spawned_tasks")
+    key = F.lit(None).cast("string")
+    for child_type, path in CHILD_KEYS.items():
+        key = F.when(F.col("child_type") == child_type, F.get_json_object("message", path)).otherwise(key)
+    is_json = F.try_parse_json("message").isNotNull()
+    child = ["parent_task_id", "child_type", "child_key"]
+    keyed = spawned.select(
+        F.col("master_task_id").alias("root_task_id"), "parent_task_id", "child_type",
+        F.when(is_json, key).alias("child_key"), "child_task_id",
+    ).distinct()
+    twice = keyed.filter("child_key is not null").groupBy(*child).agg(
+        (F.min("child_task_id") != F.max("child_task_id")).alias("spawned_twice")
+    )
+    stable_id = F.when(F.col("child_key").isNotNull(), child_task_id(F.col("parent_task_id"), F.col("child_key")))
+    odd = keyed.withColumn("stable_id", stable_id).filter(~F.col("child_task_id").eqNullSafe(F.col("stable_id")))
+    return odd.join(twice, child, "left").select(
+        "root_task_id", *child, "child_task_id", "stable_id", F.coalesce("spawned_twice", F.lit(False)).alias("spawned_twice")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,3 +147,38 @@ def iso_text(ts):
     """ISO 8601 text of a timestamp: seconds, plus microseconds when not zero."""
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
     return F.when(F.date_format(ts, "SSSSSS") == "000000", whole).otherwise(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+
+
+# Each dividend with the last close of the share's main board, as SQL.
+DIVIDEND_YIELDS_SQL = """
+with prices as (
+  select h.secid, h.tradedate, h.close
+  from securities_hist h join securities_dict s on s.secid = h.secid and s.primary_boardid = h.boardid
+  where h.close is not null
+)
+select d.secid, d.dividend_record_date, d.dividend_value, d.rate, p.tradedate as price_date, p.close,
+       case when p.close != 0 then 100 * cast(d.dividend_value as double) / cast(p.close as double) end as yield_percent
+from finam_divs d asof left join prices p on p.secid = d.secid and p.tradedate <= d.dividend_record_date
+"""
+
+
+def dividend_yields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored dividend in relation to the last close on the share's main
+    board up to the record date."""
+    dividends = read_table(spark, data_dir, "finam_divs").drop("sys_created", "sys_updated")
+    boards = read_table(spark, data_dir, "securities_dict").select("secid", F.col("primary_boardid").alias("boardid"))
+    boards = boards.join(dividends.select("secid").distinct(), "secid", "left_semi")
+    bars = read_table(spark, data_dir, "securities_hist").select("secid", "boardid", "tradedate", "close")
+    prices = bars.filter("close is not null").join(broadcast_if_small(boards), ["secid", "boardid"])
+    # Prices and dividends of a share in one timeline: a price comes before the
+    # dividends of its day. A share has one price per day, so its timeline is short.
+    dated = prices.select("secid", F.col("tradedate").alias("day"), F.struct("tradedate", "close").alias("price"))
+    events = dated.unionByName(
+        dividends.select("secid", F.col("dividend_record_date").alias("day"), F.struct(*dividends.columns).alias("dividend")),
+        allowMissingColumns=True,
+    )
+    timeline = Window.partitionBy("secid").orderBy("day", F.col("dividend").isNotNull())
+    priced = events.withColumn("price", F.last("price", ignorenulls=True).over(timeline)).filter("dividend is not null")
+    close = F.col("price.close")
+    yield_percent = F.when(close != 0, F.lit(100.0) * F.col("dividend.dividend_value").cast("double") / close.cast("double"))
+    return priced.select("dividend.*", F.col("price.tradedate").alias("price_date"), close.alias("close"), yield_percent.alias("yield_percent"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelake.operators.quality import bind, cell, split_valid
@@ -13,6 +13,7 @@ from tradelake.operators.upsert import collapse_loads, insert_all, keyed_upsert,
 from tradelake.plans.store import write_quarantine, write_table
 from tradelake.session import new_run_dir
 from tradelake.sources import listing
+from tradelake.sources.requests import listing_wave
 from tradelake.tables import SECURITIES, read_table
 
 KEY = ["secid"]
@@ -145,3 +146,65 @@ def load_securities(
     )
     write_table(result, f"{out}/securities_dict")
     return spark.read.parquet(f"{out}/securities_dict")
+
+
+# The next four pages of loads whose last wave is whole and good, as SQL.
+NEXT_WAVE_REQUESTS_SQL = """
+with r as (
+  select load_id, start, start // 400 as wave,
+         case when error is null and json_valid(body)
+              then coalesce(json_array_length(json_extract(body, '$.securities.data')), 0) > 0 else false end as good
+  from (select * from security_pages union all select * from open_listing_pages)
+), waves as (
+  select load_id, wave, count(distinct start) filter (where start % 100 = 0) as pages, bool_and(good) as good
+  from r group by load_id, wave
+), last as (
+  select load_id, wave from (select * from waves qualify wave = max(wave) over (partition by load_id))
+  where pages = 4 and good
+)
+select load_id, cast((wave + 1) * 400 + i * 100 as bigint) as start, 100 as page_limit,
+       'https://api.exchange.invalid/iss/securities.json' as url
+from last, range(4) t(i)
+"""
+
+
+def next_wave_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page requests that continue each unfinished listing load: a load
+    goes on while its last wave is complete and holds no empty or failed page."""
+    pages = read_table(spark, data_dir, "security_pages").unionByName(read_table(spark, data_dir, "open_listing_pages"))
+    waves = listing.listing_responses(pages).groupBy("load_id", "wave").agg(
+        F.countDistinct(F.when(F.col("start") % listing.PAGE_SIZE == 0, F.col("start"))).alias("pages"),
+        F.bool_and(F.col("status") == "ok").alias("good"),
+    )
+    last = latest_per_key(waves, ["load_id"], [F.col("wave")]).filter(F.col("good") & (F.col("pages") == listing.WAVE_WIDTH))
+    span = listing.PAGE_SIZE * listing.WAVE_WIDTH
+    wave = listing_wave(last.select("load_id", ((F.col("wave") + 1) * span).alias("start")), listing.PAGE_SIZE, listing.WAVE_WIDTH)
+    return wave.select("load_id", "start", F.lit(listing.PAGE_SIZE).alias("page_limit"), "url")
+
+
+def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Securities added, dropped and changed from one complete listing to the
+    next: one row per added or dropped security and per changed column."""
+    responses, scan = replay(read_table(spark, data_dir, "security_pages"))
+    loads = listing.complete_loads(scan)
+    typed, _ = checked_rows(responses, loads)
+    rows = latest_per_key(typed.drop("first_fetched_at"), ["load_id", *KEY], [F.col("start"), F.col("pos")])
+    columns = [c.name for c in SECURITIES.columns if c.name not in KEY]
+    values = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in columns])
+    rows = rows.select("load_id", *KEY, values.alias("new"))
+    # One row per load, so a single ordered window over them stays small.
+    in_order = Window.orderBy("first_fetched_at", "load_id")
+    follows = loads.select("load_id", F.lag("load_id").over(in_order).alias("previous_load_id")).filter("previous_load_id is not null")
+    later = rows.join(F.broadcast(follows), "load_id")
+    earlier = rows.withColumnsRenamed({"load_id": "previous_load_id", "new": "old"}).join(F.broadcast(follows), "previous_load_id")
+    both = later.join(earlier, ["load_id", "previous_load_id", *KEY], "full_outer")
+    pairs = F.zip_with(
+        "new", "old", lambda new, old: F.struct(new["name"].alias("column_name"), old["value"].alias("old_value"), new["value"].alias("new_value"))
+    )
+    changed = F.filter(pairs, lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))
+    whole_row = F.array(F.struct(*[F.lit(None).cast("string").alias(c) for c in ("column_name", "old_value", "new_value")]))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "dropped").otherwise("changed")
+    return both.select(
+        "load_id", "previous_load_id", *KEY, change.alias("change"),
+        F.inline(F.when(change == "changed", changed).otherwise(whole_row)),
+    )

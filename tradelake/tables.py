@@ -147,6 +147,12 @@ TASK_STATUS = struct(
 TASK_DETAILS = struct([("task_id", S), ("topic", S), ("message_id", S), ("message", S), ("header", S)] + AUDIT)
 
 # Landing tables: recorded responses, fetched pages and service logs.
+LISTING_PAGES = struct(
+    [
+        ("request_id", S), ("load_id", L), ("start", L), ("page_limit", I), ("url", S),
+        ("body", S), ("error", S), ("fetched_at", TS),
+    ]
+)
 SOURCES: dict[str, T.StructType] = {
     "ref_pages": struct(
         [
@@ -154,12 +160,8 @@ SOURCES: dict[str, T.StructType] = {
             ("body", S), ("error", S), ("fetched_at", TS),
         ]
     ),
-    "security_pages": struct(
-        [
-            ("request_id", S), ("load_id", L), ("start", L), ("page_limit", I), ("url", S),
-            ("body", S), ("error", S), ("fetched_at", TS),
-        ]
-    ),
+    "security_pages": LISTING_PAGES,
+    "open_listing_pages": LISTING_PAGES,
     "history_pages": struct(
         [
             ("request_id", S), ("load_id", L), ("engine", S), ("market", S), ("trade_date", S), ("root", S),
@@ -181,6 +183,12 @@ SOURCES: dict[str, T.StructType] = {
     "deliveries": struct(
         [("topic", S), ("consumer_group", S), ("message_id", S), ("kind", S), ("ts", TS)]
     ),
+    "spawned_tasks": struct(
+        [
+            ("spawn_seq", L), ("child_task_id", S), ("parent_task_id", S), ("master_task_id", S),
+            ("child_type", S), ("message", S), ("spawned_at", TS),
+        ]
+    ),
     "securities_hist": HISTORY.schema,
     "securities_dict": SECURITIES.schema,
     "finam_data": FINAM_DATA,
