@@ -81,6 +81,31 @@ def test_leaks_survive_changed_words_and_spare_clean_texts(spark):
     assert {r["doc_id"] for r in leaks.without_leaks(docs, found).collect()} == {0, 1, 2, 5}
 
 
+def test_leaks_are_found_whichever_words_changed(spark):
+    """Every choice of as many changed words as allowed, for items of 8 to 20
+    words; one more changed word, or a shorter item, is no leak."""
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(6, 21)}
+    texts, expected = [], set()
+    for n, item in items.items():
+        allowed = n // 5
+        for changed in itertools.combinations(range(n), allowed):
+            if n >= 8:
+                expected.add((len(texts), n))
+            texts.append(" ".join("other" if i in changed else w for i, w in enumerate(item)))
+        texts += [" ".join(item[: n - allowed - 1]), " ".join(item[:7]) if n < 8 else None]
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = leaks.leaked_passages(documents(spark, texts), benchmark)
+    assert {(r["doc_id"], r["item"]) for r in found.collect()} == expected
+
+
+def test_long_leaks_with_every_fifth_word_changed_are_found(spark):
+    item = [f"w{i}" for i in range(60)]
+    texts = [" ".join("other" if i % 5 == k else w for i, w in enumerate(item)) for k in range(5)]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = leaks.leaked_passages(documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["window"], r["agreeing"]) for r in found} == {(i, 20, 16) for i in range(5)}
+
+
 def test_mix_reaches_the_wanted_shares(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") % 10 > 0, "big").alias("source"))
     weights = spark.createDataFrame([("big", 1.0), (None, 1.0)], "source string, weight double")

@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from tradelake.llm.tables import keep, list_column, maybe_member, membership_bits, read_table, small_batches
 from tradelake.llm.words import NOT_WORD, WordHasher, mix
 
-# Masks over consecutive words: 1 is compared, 0 ignored.
-MASKS = ("11011011", "1110010111", "110100110111")
+# Masks over consecutive words: 1 is compared, 0 ignored. Whichever words of a
+# window are changed, if ``AGREE`` of them stay, one of the masks fits somewhere.
+MASKS = ("110111", "11011011", "110100011", "1110010111", "110100110111")
 # Words over which an overlap is measured (a shorter test item: all its words),
 # and the share of them that must agree.
 WINDOW = 20
 AGREE = 0.8
+# Test items of fewer words are too short to tell from chance.
+SHORTEST_ITEM = 8
 
 
 def leaked_passages(
@@ -39,7 +42,7 @@ def leaked_passages(
     An item leaks into a document if, in some window of ``WINDOW`` words of the
     item (all words of a shorter one), at least ``AGREE`` of the words stand at
     the same places in the document. Words are runs of letters and digits
-    without regard to case. Items shorter than the shortest mask (8 words) are
+    without regard to case. Items of fewer than ``SHORTEST_ITEM`` words are
     too short to tell from chance and match nothing, as do null and empty
     texts. Returns one row per distinct document and item: ``row_key`` (a hash of
     id and text), the id column, ``item`` (the item's id), ``word_start`` (the
@@ -49,7 +52,8 @@ def leaked_passages(
     """
     items = benchmark.select(F.col(item_column).alias("item"), F.lower(item_text_column).alias("text"))
     items = keep(items.mapInArrow(_item_seeds, _item_schema(items)), "test-items")
-    seeds = items.select("item", "words", F.posexplode("seeds").alias("place", "seed")).where("seed <> 0")
+    long_enough = items.where(F.size("words") >= SHORTEST_ITEM)
+    seeds = long_enough.select("item", "words", F.posexplode("seeds").alias("place", "seed")).where("seed <> 0")
     seeds = seeds.select("seed", "item", (F.col("place") % F.size("words")).cast("int").alias("item_at"))
     known = docs.sparkSession.sparkContext.broadcast(membership_bits(seeds, "seed"))
 
