@@ -7,6 +7,8 @@ their reasons. ``checked = accepted + rejected`` holds by construction.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,9 +63,15 @@ def bind(cells: str, spec: TableSpec) -> list[Column]:
     ]
 
 
-def split_valid(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows with ``reasons``) of a frame with ``cells``."""
-    checked = rows.withColumn("reasons", row_reasons("cells", spec))
+def split_valid(rows: DataFrame, spec: TableSpec, required: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, rejected rows with ``reasons``) of a frame with ``cells``.
+    The columns ``required``, which stand beside the cells, must not be NULL
+    either."""
+    reasons = row_reasons("cells", spec)
+    if required:
+        missing = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in required]
+        reasons = F.array_sort(F.concat(reasons, F.array_compact(F.array(*missing))))
+    checked = rows.withColumn("reasons", reasons)
     valid = checked.filter(F.size("reasons") == 0).drop("reasons")
     rejected = checked.filter(F.size("reasons") > 0)
     return valid, rejected
