@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.tables import read_table
 
-# Distinct words that a task remembers; bounds its memory.
-REMEMBERED = 400_000
+# Distinct words that a task remembers, and characters whose words it encodes
+# together; they bound its memory.
+REMEMBERED = 250_000
+SLICE = 1 << 20
 # The words of Latin-1 text in small letters, as the vocabulary's split pattern
 # cuts them: endings, letters, single digits, other signs without white space.
 LETTER, DIGIT, SPACE = r"a-zªµºß-öø-ÿ", r"0-9²³¹¼-¾", r"\t-\r \x85\xa0"
@@ -67,7 +69,6 @@ class WordEncoder:
             left, right = (part.replace(WORD_END, END) for part in (pair.split(" ") if isinstance(pair, str) else pair))
             self.rank[ids[left], ids[right]] = rank
             self.made[ids[left + right]] = (rank, ids[left], ids[right])
-        self.stable: dict[tuple[int, int], bool] = {}
         self.special = {token.content: i for i, token in self.library.get_added_tokens_decoder().items()}
         self.special_token = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         # Bytes as the vocabulary writes them: printable ones as themselves, the
@@ -78,7 +79,23 @@ class WordEncoder:
         self._forget()
 
     def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of all texts in a row, and where each text ends."""
+        """The token ids of all texts in a row, and where each text begins (one
+        more entry marks the end of the last)."""
+        found, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        group: list[str] = []
+        length = 0
+        for text in chain(texts, [None]):
+            if text is None or length + len(text) > SLICE:
+                ids, ends = self._encode_slice(group)
+                found.append(ids)
+                sizes.append(np.diff(ends))
+                group, length = [], 0
+            if text is not None:
+                group.append(text)
+                length += len(text)
+        return np.concatenate(found), np.cumsum(np.concatenate(sizes))
+
+    def _encode_slice(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         split = [self._cut(text) for text in texts]
         if len(self.words) > REMEMBERED:
             self._forget()
@@ -91,10 +108,11 @@ class WordEncoder:
         return np.frombuffer(self.tokens, np.int32)[at], after[np.cumsum([0, *map(len, split)])]
 
     def _forget(self) -> None:
-        # The tokens of all known words in a row, where each word ends, and the
-        # number of each word; a first token that belongs to none keeps them from being empty.
-        self.tokens, self.ends = array("i", [0]), array("q", [1])
+        # Known words by number, their tokens in a row (the first belongs to
+        # none), where those of each word end, and which tokens stay apart.
         self.words: dict[str, int] = {}
+        self.tokens, self.ends = array("i", [0]), array("q", [1])
+        self.stable: dict[tuple[int, int], bool] = {}
         for token, i in self.special.items():
             self._remember(token, [i])
 
