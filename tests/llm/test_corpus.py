@@ -61,6 +61,30 @@ def test_similar_documents_match_all_pairs(spark, texts, width, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == groups_by_force(texts, width, percent)
 
 
+def test_a_pair_of_near_copies_is_produced_once(spark, monkeypatch):
+    """In a family of near copies that share hundreds of shingles."""
+    rng = random.Random(8)
+    base = words(rng, 300, 5000)
+    family = []
+    for _ in range(200):
+        copy = list(base)
+        for _ in range(rng.choice((3, 4, 5))):
+            copy[rng.randrange(len(copy))] = f"new{rng.random()}"
+        family.append(" ".join(copy))
+    rows, tiles = [], similarity._tiles
+
+    def counted(*args):
+        pairs = tiles(*args)
+        rows.append((pairs.count(), pairs.distinct().count()))
+        return pairs
+
+    monkeypatch.setattr(similarity, "_tiles", counted)
+    got = similarity.similar_documents(documents(spark, family)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == groups_by_force(family, 5, 80)
+    assert any(distinct for _, distinct in rows)
+    assert all(made == distinct for made, distinct in rows)
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     docs = documents(spark, texts)
     docs = docs.union(docs.where("doc_id = 10"))  # a repeated row

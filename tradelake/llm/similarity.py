@@ -43,6 +43,8 @@ SLICE = 1 << 12
 SIGNATURE_BITS = 512
 # Sets that a set is first compared with where many share a shingle.
 SAMPLE = 16
+# Smallest keys of a set by which a pair is known to have met before.
+FIRST_KEYS = 16
 
 
 def similar_documents(
@@ -133,14 +135,19 @@ def _tiles(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """
     several = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     several = keep(several.where("low < high").select("key"), "open-keys")
-    sized = members.join(several, "key").join(nodes.select("set_id", "n", "signature"), "set_id")
-    sized = keep(sized.select("key", "set_id", "root", "n", "signature"), "tiles")
-    columns = ("set_id", "root", "n", "signature")
+    inside = keep(members.join(several, "key"), "open-members")
+    first = inside.groupBy("set_id").agg(F.slice(F.array_sort(F.collect_set("key")), 1, FIRST_KEYS).alias("first_keys"))
+    sized = inside.join(nodes.select("set_id", "n", "signature"), "set_id").join(first, "set_id")
+    sized = keep(sized.select("key", "set_id", "root", "n", "signature", "first_keys"), "tiles")
+    columns = ("set_id", "root", "n", "signature", "first_keys")
     small = sized.select("key", _band(F.col("n")).alias("band"), *(F.col(c).alias(f"a_{c}") for c in columns))
     bands = F.sequence(_band(F.ceil(F.col("n") * percent / 100)), _band(F.col("n")))
     large = sized.select("key", F.explode(bands).alias("band"), *(F.col(c).alias(f"b_{c}") for c in columns))
     in_order = "a_n < b_n or (a_n = b_n and a_set_id < b_set_id)"
-    pairs = small.join(large, ["key", "band"]).where("a_root <> b_root").where(in_order).where(_may_link(percent))
+    # A pair counts under the smallest key it shares. Near copies share most of
+    # their keys, so one of the first tells; other pairs repeat a few times at most.
+    once = F.col("key") == F.coalesce(F.array_min(F.array_intersect("a_first_keys", "b_first_keys")), F.col("key"))
+    pairs = small.join(large, ["key", "band"]).where("a_root <> b_root").where(in_order).where(once).where(_may_link(percent))
     return pairs.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
 
 
