@@ -18,7 +18,7 @@ def history_row(**overrides):
 
 def reasons(spark, rows, spec):
     df = spark.createDataFrame([(r,) for r in rows], "cells array<string>")
-    return [r[0] for r in df.select(row_reasons(F.col("cells"), spec)).collect()]
+    return [r[0] for r in df.select(row_reasons("cells", spec)).collect()]
 
 
 def test_history_rules(spark):

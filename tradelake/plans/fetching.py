@@ -16,15 +16,24 @@ from pyspark.sql import functions as F
 
 from tradelake.operators.quality import bind, split_valid
 from tradelake.operators.upsert import keyed_upsert, latest_per_key, truncate_reload
+from tradelake.plans.dictionaries import (
+    PARENT_COLUMNS,
+    dictionary_tables,
+    empty_table,
+    merge_dictionaries,
+    union_tables,
+    write_tables,
+)
 from tradelake.plans.history import KEY as HISTORY_KEY
 from tradelake.plans.history import merge_history, stored_history
 from tradelake.plans.store import MONTH, write_months, write_quarantine, write_table
 from tradelake.session import broadcast_if_small, new_run_dir
+from tradelake.sources import dictionaries as dicts
 from tradelake.sources import history as hist
 from tradelake.sources import listing
 from tradelake.sources.fetch import Transport, http_fetch, urllib_transport
 from tradelake.sources.requests import history_pages, history_probes, listing_wave
-from tradelake.tables import HISTORY, SECURITIES, read_table
+from tradelake.tables import DICTIONARIES, HISTORY, SECURITIES, read_table
 
 Service = Callable[[DataFrame], DataFrame]
 MARKETS = (("stock", "shares"), ("stock", "bonds"))
@@ -117,6 +126,70 @@ def fetch_securities(
     return spark.read.parquet(f"{out}/securities_dict")
 
 
+def recorded_dictionaries(pages: DataFrame) -> Service:
+    """Answers dictionary requests by the newest good response for their url."""
+    return _recorded(dicts.dictionary_responses(pages).filter(~F.col("failed")), ["url"])
+
+
+def dictionary_load(
+    spark: SparkSession, service: Service, landing: str, base_url: str = dicts.DEFAULT_BASE_URL
+) -> tuple[DataFrame, str | None]:
+    """(all landed responses, the first error) of a dictionary load.
+
+    It goes down level by level: types, groups and engines; the markets of the
+    engines just fetched; the boards of the markets just fetched. Names make
+    requests exactly as received, but rows that the tables reject make none.
+    The load stops at the first level with a failed request.
+    """
+    requests, landed = dicts.fixed_requests(spark, base_url), None
+    for level in ("engines", "markets", "boards"):
+        asked = requests.select(
+            F.md5("url").alias("request_id"), F.lit(0).cast("bigint").alias("load_id"), "*",
+            F.create_map().cast("map<string,string>").alias("params"),
+        )
+        answers = _land(service(asked), f"{landing}/{level}")
+        landed = answers if landed is None else landed.unionByName(answers)
+        responses = dicts.dictionary_responses(answers)
+        failed = responses.filter("failed").orderBy("url").select("url", "error").first()
+        if failed is not None:
+            return landed, failed["error"] or f"no {level} block from {failed['url']}"
+        if level == "boards":
+            return landed, None
+        parents, spec = PARENT_COLUMNS.get(level, []), DICTIONARIES[level]
+        rows = responses.filter(F.col("root") == level).select("fetched_at", *parents, F.posexplode("rows").alias("pos", "cells"))
+        valid, _ = split_valid(rows, spec, parents)
+        found = latest_per_key(
+            valid.select("fetched_at", "pos", *parents, *bind("cells", spec)), list(spec.key), [F.col("fetched_at"), F.col("pos")]
+        )
+        if level == "engines":
+            requests = dicts.market_requests(found.select(F.col("name").alias("engine")), base_url)
+        else:
+            requests = dicts.board_requests(found.select("engine", F.col("name").alias("market")), base_url)
+
+
+def fetch_dictionaries(
+    spark: SparkSession,
+    data_dir: str,
+    service: Service | None = None,
+    stored: dict[str, DataFrame] | None = None,
+    batch_ts: dt.datetime = dt.datetime(2025, 1, 15),
+) -> DataFrame:
+    """Fetch the five dictionary tables and merge them into the ``stored`` ones
+    (by default empty), returned in one frame tagged by table. If any request
+    fails, all tables stay as they are. Without a ``service``, the recorded
+    responses of the data folder answer."""
+    service = service or recorded_dictionaries(read_table(spark, data_dir, "ref_pages"))
+    stored = stored or {name: empty_table(spark, spec) for name, spec in DICTIONARIES.items()}
+    out = new_run_dir(spark, "fetch_dictionaries")
+    responses, error = dictionary_load(spark, service, f"{out}/landing")
+    if error is not None:
+        return union_tables(stored)
+    new, rejected = dictionary_tables(responses, batch_ts)
+    for name, rows in rejected.items():
+        write_quarantine(rows, f"{out}/quarantine/{name}")
+    return write_tables(merge_dictionaries(new, stored, batch_ts), out)
+
+
 def calendar(spark: SparkSession, markets: Iterable[tuple[str, str]], first: dt.date, last: dt.date) -> DataFrame:
     """Every day from ``first`` to ``last`` for each (engine, market)."""
     days = F.explode(F.sequence(F.lit(first), F.lit(last)))
