@@ -4,8 +4,8 @@ The fold of events into a status is a streaming aggregation keyed by task id
 whose state lives in the checkpointed state store. Because each task's result
 is chosen by ``max_by`` over ``seq``, late or replayed events can never undo
 an event with a higher ``seq``, whatever the arrival order. Each micro-batch
-receives the tasks whose fold changed and merges them into a new version of
-``task_status``.
+receives the tasks whose fold changed and rewrites only the parts of
+``task_status`` that hold them.
 """
 
 from __future__ import annotations
@@ -14,27 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators.ledger import fold_actions, state_from_folded, with_master_effects
 from tradelake.session import new_run_dir
-from tradelake.streaming import versions
+from tradelake.streaming.buckets import BucketedTable
 from tradelake.streaming.sources import run_to_end, table_stream
 
-STATUS_COLUMNS = ["task_id", "parent_task_id", "status", "error_message", "message_id", "last_seq"]
-EMPTY_STATUS = "task_id string, parent_task_id string, status string, error_message string, message_id string, last_seq bigint"
+STATUS_SCHEMA = "task_id string, parent_task_id string, status string, error_message string, message_id string, last_seq bigint"
+
+
+def status_table(spark: SparkSession, root: str) -> BucketedTable:
+    return BucketedTable(spark, root, "task_id", STATUS_SCHEMA)
 
 
 def ledger_stream(events: DataFrame, status_root: str, checkpoint: str) -> None:
-    """Fold a stream of task events into ``status_root`` versions."""
-    spark = events.sparkSession
-    folded = fold_actions(with_master_effects(events))
+    """Fold a stream of task events into the status table at ``status_root``."""
+    table = status_table(events.sparkSession, status_root)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        current = versions.read_latest(spark, status_root, before=batch_id)
-        updated = state_from_folded(changed).select(*STATUS_COLUMNS)
-        if current is None:
-            new = updated
-        else:
-            new = current.join(updated.select("task_id"), "task_id", "left_anti").unionByName(updated)
-        versions.write_version(new, status_root, batch_id)
+        table.upsert(batch_id, state_from_folded(changed))
 
+    folded = fold_actions(with_master_effects(events))
     run_to_end(folded.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
@@ -44,8 +41,5 @@ def task_ledger_stream(spark: SparkSession, data_dir: str, out: str | None = Non
     out = out or new_run_dir(spark, "task_ledger_stream")
     for _ in range(2):
         ledger_stream(table_stream(spark, data_dir, "task_events"), f"{out}/task_status", f"{out}/checkpoint")
-    final = versions.read_latest(spark, f"{out}/task_status")
-    if final is None:
-        return spark.createDataFrame([], EMPTY_STATUS)
-    return final
+    return status_table(spark, f"{out}/task_status").read()
 
