@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.functions.ids import child_task_id, message_id_order, relayed_message_id
+from tradelake.functions.ids import child_task_id, message_id_order
 from tradelake.operators import ledger, messages
 from tradelake.operators.ledger import subtask_envelopes
 from tradelake.session import new_run_dir
+from tradelake.sources.topics import TopicLog, last_millisecond
 from tradelake.tables import read_table
 
 
@@ -297,8 +298,7 @@ def subtask_spawn(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("child_task_id").alias("task_id"), "parent_task_id", "status"
     ).write.mode("append").parquet(f"{out}/task_status")
     # The children follow everything that the topics hold.
-    last_ms = envelopes.agg(F.max(message_id_order(F.col("message_id"))["ms"])).first()[0] or 0
-    subtask_envelopes(written, F.lit(last_ms + 1)).write.mode("append").parquet(f"{out}/tasks_topic")
+    TopicLog(spark, f"{out}/tasks_topic", last_millisecond(envelopes)).append("subtasks", subtask_envelopes(written))
     return written
 
 
@@ -320,69 +320,61 @@ def task_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_envelopes(requests: DataFrame, topic: str = messages.FRONT_TOPIC) -> DataFrame:
     """Envelopes for validated requests: header with exactly id and type,
-    message with every parameter as a string, and an id derived from the
-    request's own id so bulk and single appends agree."""
+    message with every parameter as a string."""
     header = F.to_json(F.struct(F.col("task_id").alias("id"), F.col("task_type").alias("type")))
     return requests.select(
         F.col("message_id").alias("source_message_id"),
         F.lit(topic).alias("topic"),
         header.alias("header"),
         F.to_json("params").alias("message"),
-        relayed_message_id(F.col("message_id")).alias("message_id"),
     )
 
 
 def envelope_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append an envelope for every valid request to the front topic folder."""
-    valid = messages.request_validate(read_table(spark, data_dir, "task_messages")).filter("valid")
-    envelopes = publish_envelopes(valid)
-    out = new_run_dir(spark, "envelope_publish")
-    envelopes.write.mode("append").parquet(f"{out}/front_topic")
-    return spark.read.parquet(f"{out}/front_topic")
-
-
-def relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registered front-topic envelopes forwarded unchanged to the work topic."""
-    front = read_table(spark, data_dir, "task_messages").filter(F.col("topic") == messages.FRONT_TOPIC)
-    return ledger.relay_envelopes(front)
-
+    topic = read_table(spark, data_dir, "task_messages")
+    valid = messages.request_validate(topic).filter("valid")
+    log = TopicLog(spark, f"{new_run_dir(spark, 'envelope_publish')}/front_topic", last_millisecond(topic))
+    return log.append("requests", publish_envelopes(valid))
 
 
 def retry_envelopes(ev: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """Work envelopes of the tasks whose last event is a failure, unchanged but
-    for a new id after the end of the topic."""
-    last = ev.groupBy("task_id").agg(F.max_by(F.struct("event", "error_message"), "seq").alias("last"))
+    """Work envelopes of the tasks whose last event is a failure, unchanged."""
+    last = ev.groupBy("task_id").agg(F.max_by(F.struct("event", "error_message", "seq"), "seq").alias("last"))
     lost = last.filter(F.col("last.event").isin("failed", "raised"))
-    order = message_id_order(F.col("message_id"))
     work = envelopes.filter(F.col("topic") == messages.TASKS_TOPIC)
-    first_ms, last_ms = work.agg(F.min(order["ms"]), F.max(order["ms"])).first()
     sent = messages.decode_envelopes(work).filter("task_id is not null").groupBy("task_id").agg(
-        F.max_by(F.struct("message_id", "header", "message"), order).alias("sent")
+        F.max_by(F.struct("message_id", "header", "message"), message_id_order(F.col("message_id"))).alias("sent")
     )
-    # All ids move by one distance, so they stay distinct and in order.
-    distance = (last_ms or 0) - (first_ms or 0) + 1
     return lost.join(sent, "task_id").select(
         "task_id",
         F.col("last.event").alias("last_event"),
         F.col("last.error_message").alias("error_message"),
+        F.col("last.seq").alias("last_seq"),
         F.col("sent.message_id").alias("source_message_id"),
         F.lit(messages.TASKS_TOPIC).alias("topic"),
         F.col("sent.header").alias("header"),
         F.col("sent.message").alias("message"),
-        relayed_message_id(F.col("sent.message_id"), distance).alias("message_id"),
     )
 
 
-def retry_failed_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_failed_tasks(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
     """Put tasks that failed, or whose handler raised, back on the work topic
-    and set them to NEW in the ledger. A rerun of the same retry replaces its
-    own envelopes, so no task is published twice."""
-    ev = events(spark, data_dir)
+    and set them to NEW in the ledger.
+
+    A failure is retried once: the topic folder ``topic_dir`` keeps the number
+    of the failing event beside each envelope, and a rerun, also one after a
+    crash, sends only what is not there yet. By default the folder is new.
+    """
+    ev, envelopes = events(spark, data_dir), read_table(spark, data_dir, "task_messages")
     out = new_run_dir(spark, "retry_failed_tasks")
-    upto = ev.agg(F.max("seq")).first()[0] or 0
-    batch = f"{out}/{messages.TASKS_TOPIC}/upto={upto}"
-    retry_envelopes(ev, read_table(spark, data_dir, "task_messages")).write.mode("overwrite").parquet(batch)
-    retried = spark.read.parquet(batch)
+    log = TopicLog(
+        spark, topic_dir or f"{out}/{messages.TASKS_TOPIC}", last_millisecond(envelopes),
+        "task_id string, last_event string, error_message string, last_seq bigint",
+    )
+    lost, failure = retry_envelopes(ev, envelopes), ["task_id", "last_seq"]
+    log.append(out.rsplit("-", 1)[-1], lost.join(log.read().select(failure), failure, "left_anti"))
+    retried = log.read().join(lost.select(failure), failure, "left_semi")
     state = ledger.task_state(ev).join(retried.select("task_id", F.lit(True).alias("retried")), "task_id", "left")
     state.select(
         "task_id",
@@ -390,7 +382,9 @@ def retry_failed_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("retried"), F.lit(ledger.NEW)).otherwise(F.col("status")).alias("status"),
         F.when(F.col("retried").isNull(), F.col("error_message")).alias("error_message"),
     ).write.mode("overwrite").parquet(f"{out}/task_status")
-    return retried
+    return retried.select(
+        "task_id", "last_event", "error_message", "source_message_id", "topic", "header", "message", "message_id"
+    )
 
 
 # Children whose id is not the MD5 of parent and key, as SQL.

@@ -110,6 +110,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole: under another name first."""
+    fs, unfinished = hadoop_fs(spark, f"{path}.unfinished")
+    out = fs.create(unfinished, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    final = hadoop_fs(spark, path)[1]
+    if fs.exists(final):
+        fs.delete(final, False)
+    fs.rename(unfinished, final)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
     fs, jpath = hadoop_fs(spark, path)
