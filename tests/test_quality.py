@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import random
 
-from tradelake.operators.quality import row_reasons, split_valid
-from tradelake.tables import HISTORY, SECURITIES
+from tradelake.operators.quality import bind, row_reasons, split_valid
+from tradelake.operators.uniqueness import duplicates, key_filter, possible_members
+from tradelake.plans.history import history_rows, unique_check
+from tradelake.tables import HISTORY, SECURITIES, read_table
 
 
 def history_row(**overrides):
@@ -49,3 +51,39 @@ def test_listing_rules_and_the_split_law(spark):
     df = spark.createDataFrame([(r,) for r in rows], "cells array<string>")
     valid, rejected = split_valid(df, SECURITIES)
     assert valid.count() + rejected.count() == df.count()
+
+
+def test_duplicates_match_an_insert_row_by_row(spark):
+    rng = random.Random(4)
+    rows = [(i, f"k{rng.randrange(60)}", rng.choice((None, "x", "X "))) for i in range(150)]
+    stored = [(f"k{i}", v) for i in range(0, 60, 3) for v in ("x", None)]
+    expected, seen = {}, set()
+    for place, k, v in rows:
+        # As in a database, a key with a null equals no other.
+        reasons = ["unique:batch"] * (v is not None and (k, v) in seen) + ["unique:stored"] * (v is not None and (k, v) in stored)
+        seen.add((k, v))
+        if reasons:
+            expected[place] = reasons
+    batch = spark.createDataFrame(rows, "place int, k string, v string").repartition(5)
+    got = duplicates(batch, spark.createDataFrame(stored, "k string, v string"), ["k", "v"], ["place"])
+    assert {r["place"]: r["reasons"] for r in got.collect()} == expected
+
+
+def test_a_key_filter_misses_no_key(spark):
+    keys = spark.range(5000).selectExpr("id * 7 as k")
+    kept = possible_members(spark.range(35000).selectExpr("id as k"), key_filter(keys, ["k"]), ["k"])
+    assert kept.join(keys, "k", "left_semi").count() == 5000
+    assert kept.count() < 5100
+    assert key_filter(keys, ["k"]).count() <= 512
+
+
+def test_inserting_what_is_not_listed_keeps_keys_unique(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    listed = unique_check(spark, data)
+    assert listed.count() == listed.select("request_id", "pos").distinct().count() > 0
+    pages = read_table(spark, data, "history_pages")
+    valid, _ = split_valid(history_rows(pages)[1], HISTORY)
+    rows = valid.select("request_id", "pos", *bind("cells", HISTORY)).dropDuplicates(["request_id", "pos"])
+    inserted = rows.join(listed, ["request_id", "pos"], "left_anti").select(*HISTORY.key)
+    table = inserted.union(read_table(spark, data, "securities_hist").select(*HISTORY.key))
+    assert table.count() == table.distinct().count()
