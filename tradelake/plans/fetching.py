@@ -4,6 +4,9 @@ load them.
 The service is a function from a table of requests to the same table with
 ``body``, ``error`` and ``fetched_at``. ``live`` calls it over the network;
 the ``recorded_*`` functions answer from landed responses, to repeat a load.
+
+A load works in a new folder unless given one. Started again with the folder of
+a load that crashed, it sends only the requests that have no response there.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from tradelake.session import broadcast_if_small, new_run_dir
 from tradelake.sources import dictionaries as dicts
 from tradelake.sources import history as hist
 from tradelake.sources import listing
-from tradelake.sources.fetch import Transport, http_fetch, urllib_transport
+from tradelake.sources.fetch import Transport, http_fetch, land_responses, urllib_transport
 from tradelake.sources.requests import history_pages, history_probes, listing_wave
 from tradelake.tables import DICTIONARIES, HISTORY, SECURITIES, read_table
 
@@ -75,19 +78,13 @@ def recorded_history(pages: DataFrame) -> Service:
     return _recorded(pages, ["engine", "market", "trade_date", "root", "start"])
 
 
-def _land(responses: DataFrame, path: str) -> DataFrame:
-    """Raw responses, written before anything decodes them."""
-    responses.write.parquet(path)
-    return responses.sparkSession.read.schema(responses.schema).parquet(path)
-
-
 def listing_load(spark: SparkSession, service: Service, landing: str, start: int = 0) -> tuple[DataFrame, str | None]:
     """(all landed responses, the first error) of a listing load that asks for
     wave after wave until one holds an empty page or a request fails."""
     waves, wave = None, listing.PAGE_SIZE * listing.WAVE_WIDTH
     while True:
         requests = listing_wave(spark.range(1).select(F.lit(0).alias("load_id"), F.lit(start).alias("start")))
-        landed = listing.listing_responses(_land(service(requests), f"{landing}/start={start}"))
+        landed = listing.listing_responses(land_responses(requests, service, f"{landing}/start={start}"))
         waves = landed if waves is None else waves.unionByName(landed)
         pages = landed.select("status", "error", "start").orderBy("start").collect()
         failed = [page for page in pages if page["status"] == "failed"]
@@ -105,13 +102,14 @@ def fetch_securities(
     start: int = 0,
     truncate: bool = False,
     batch_ts: dt.datetime = dt.datetime(2025, 1, 15),
+    folder: str | None = None,
 ) -> DataFrame:
     """Fetch the securities listing and merge it into the stored table, or
     replace that with ``truncate``. A failed request leaves the table as it is.
     Without a ``service``, the recorded pages of the data folder answer."""
     service = service or recorded_listing(read_table(spark, data_dir, "security_pages"))
     stored = read_table(spark, data_dir, "securities_dict")
-    out = new_run_dir(spark, "fetch_securities")
+    out = folder or new_run_dir(spark, "fetch_securities")
     responses, error = listing_load(spark, service, f"{out}/landing", start)
     if error is not None:
         return stored
@@ -147,7 +145,7 @@ def dictionary_load(
             F.md5("url").alias("request_id"), F.lit(0).cast("bigint").alias("load_id"), "*",
             F.create_map().cast("map<string,string>").alias("params"),
         )
-        answers = _land(service(asked), f"{landing}/{level}")
+        answers = land_responses(asked, service, f"{landing}/{level}")
         landed = answers if landed is None else landed.unionByName(answers)
         responses = dicts.dictionary_responses(answers)
         failed = responses.filter("failed").orderBy("url").select("url", "error").first()
@@ -173,6 +171,7 @@ def fetch_dictionaries(
     service: Service | None = None,
     stored: dict[str, DataFrame] | None = None,
     batch_ts: dt.datetime = dt.datetime(2025, 1, 15),
+    folder: str | None = None,
 ) -> DataFrame:
     """Fetch the five dictionary tables and merge them into the ``stored`` ones
     (by default empty), returned in one frame tagged by table. If any request
@@ -180,7 +179,7 @@ def fetch_dictionaries(
     responses of the data folder answer."""
     service = service or recorded_dictionaries(read_table(spark, data_dir, "ref_pages"))
     stored = stored or {name: empty_table(spark, spec) for name, spec in DICTIONARIES.items()}
-    out = new_run_dir(spark, "fetch_dictionaries")
+    out = folder or new_run_dir(spark, "fetch_dictionaries")
     responses, error = dictionary_load(spark, service, f"{out}/landing")
     if error is not None:
         return union_tables(stored)
@@ -204,6 +203,7 @@ def fetch_history(
     first: dt.date = dt.date(2022, 1, 1),
     last: dt.date = dt.date(2025, 1, 10),
     batch_ts: dt.datetime = dt.datetime(2025, 1, 15),
+    folder: str | None = None,
 ) -> DataFrame:
     """Fetch daily history and merge it into the stored table.
 
@@ -212,12 +212,12 @@ def fetch_history(
     its error. Without a ``service``, the recorded pages of the data folder
     answer."""
     service = service or recorded_history(read_table(spark, data_dir, "history_pages"))
-    out = new_run_dir(spark, "fetch_history")
+    out = folder or new_run_dir(spark, "fetch_history")
     day = ["engine", "market", "trade_date"]
 
     def fetched(requests: DataFrame, root: str, name: str) -> DataFrame:
         asked = requests.withColumn("root", F.lit(root)).withColumn("trade_date", F.col("trade_date").cast("string"))
-        return hist.history_responses(_land(service(asked), f"{out}/landing/{name}")).drop("trade_date").withColumnRenamed("day", "trade_date")
+        return hist.history_responses(land_responses(asked, service, f"{out}/landing/{name}")).drop("trade_date").withColumnRenamed("day", "trade_date")
 
     probe_requests = history_probes(calendar(spark, markets, first, last)).withColumn("start", F.lit(None).cast("bigint"))
     total = F.try_element_at(F.try_element_at("rows", F.lit(1)), F.lit(2)).try_cast("bigint")
@@ -228,7 +228,7 @@ def fetch_history(
         pages.filter("failed").select(*day, "start", "error")
     )
     failed_days = failures.groupBy(*day).agg(F.min_by("error", F.coalesce("start", F.lit(-1))).alias("error_message"))
-    failed_days.write.parquet(f"{out}/failed_days")
+    failed_days.write.mode("overwrite").parquet(f"{out}/failed_days")
     failed_days = spark.read.schema(failed_days.schema).parquet(f"{out}/failed_days")
 
     # One row per failed day, so this side is small next to the pages.
