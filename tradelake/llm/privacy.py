@@ -20,6 +20,10 @@ ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 PHONE = r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)"
 DATE = r"(?<![\d.])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d|\.\d)"
 CARD = r"(?<![\d+.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
+# Country codes of phone numbers: those of one and two digits, all others have three.
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Moves after which a month-first date has met a day above 12, but for one in 10**15.
+DATE_MOVES = 38
 ANY = "|".join((MAIL, ADDRESS, PHONE, DATE, CARD))
 
 
@@ -113,21 +117,36 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, digits: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+(\d{1,3}?)(?=[ (-]|\d{7})", 1)
+    """The digits behind the country code are moved, however they are spaced."""
+    country = F.regexp_extract(digits, COUNTRY, 0)
     rest = F.substr(digits, F.length(country) + 1)
     new = F.concat(country, _permute(rest, 10, "phone", key))
     return F.when(F.length(digits).between(8, 15), _refill(value, "[0-9]", new)).otherwise(value)
 
 
 def _date(value: Column, key: str) -> Column:
-    """Another day of the same span of 65,536 days (about 179 years)."""
+    """Another day of the same span of 65,536 days (about 179 years).
+
+    Dates with slashes are read day first where that gives a day. The others
+    move on until their day is above 12 again, so that the two kinds never meet.
+    """
     day_first = F.regexp_replace(value, r"^(\d\d)[./](\d\d)[./](\d{4})$", "$3-$2-$1").try_cast("date")
     month_first = F.regexp_replace(value, r"^(\d\d)/(\d\d)/(\d{4})$", "$3-$1-$2").try_cast("date")
     date = F.coalesce(day_first, month_first)
     days = F.datediff(date, F.lit("1900-01-01").cast("date"))
-    offset = _permute(F.lpad(F.hex(F.pmod(days, F.lit(65536))), 4, "0"), 16, "date", key)
     span = F.floor(days / 65536).cast("int") * 65536
-    moved = F.date_add(F.lit("1900-01-01").cast("date"), span + F.conv(offset, 16, 10).cast("int"))
+
+    def day(offset: Column) -> Column:
+        return F.date_add(F.lit("1900-01-01").cast("date"), span + F.conv(offset, 16, 10).cast("int"))
+
+    def move(offset: Column) -> Column:
+        return _permute(offset, 16, "date", key)
+
+    offset = move(F.lpad(F.hex(F.pmod(days, F.lit(65536))), 4, "0"))
+    further = F.aggregate(
+        F.sequence(F.lit(1), F.lit(DATE_MOVES)), offset, lambda at, _: F.when(F.dayofmonth(day(at)) > 12, at).otherwise(move(at))
+    )
+    moved = day(F.when(day_first.isNull(), further).otherwise(offset))
     written = (
         F.when(value.contains("-"), F.date_format(moved, "yyyy-MM-dd"))
         .when(value.contains("."), F.date_format(moved, "dd.MM.yyyy"))
