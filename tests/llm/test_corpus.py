@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradelake.llm import chat, leaks, mixing, privacy, quality, search, sharding, similarity, token_counts, toxicity
 
-DOCS = "doc_id long, text string, lang string, source string, n_chars long, shard string"
+DOCS = "doc_id long, text string, lang string, source string, n_chars long, shard string, row_key string, label string, rank string, score string"
 
 
 def words(rng, n, vocabulary=400):
@@ -23,7 +23,7 @@ def words(rng, n, vocabulary=400):
 
 def documents(spark, texts):
     """Rows with odd columns: nulls, and a column that operators also add."""
-    rows = [(i, t, None if i % 5 == 0 else "en", None if i % 7 == 0 else f"src{i % 3}", len(t or ""), "own") for i, t in enumerate(texts)]
+    rows = [(i, t, None if i % 5 == 0 else "en", None if i % 7 == 0 else f"src{i % 3}", len(t or ""), *["own"] * 5) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, DOCS)
 
 
@@ -249,3 +249,24 @@ def test_search_equals_scoring_every_document(spark, texts):
                 scores.append((-sum(parts), i))
         expected |= {(q, rank): -s for rank, (s, _) in enumerate(sorted(scores)[:5], 1)}
     assert {k: pytest.approx(v) for k, v in expected.items()} == {k: s for k, (_, s) in got.items()}
+
+
+def pseudonyms(spark, values):
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, text string")
+    return [r["text"] for r in privacy.pseudonymise(rows, "key").orderBy("i").collect()]
+
+
+def test_a_phone_number_keeps_its_link_in_every_notation(spark):
+    """Made-up numbers of several countries."""
+    for notations in (("+49 170 1234567", "+491701234567", "+49-170-123-4567"), ("+1 (212) 555-0199", "+12125550199"), ("+353 87 123 4567", "+353871234567")):
+        new = [re.sub(r"\D", "", text) for text in pseudonyms(spark, notations)]
+        old = re.sub(r"\D", "", notations[0])
+        assert len(set(new)) == 1 and new[0] != old
+        country = {"4": 2, "1": 1, "3": 3}[old[0]]
+        assert new[0][:country] == old[:country]
+
+
+def test_distinct_slash_dates_stay_distinct(spark):
+    days = [f"{a:02}/{b:02}/{year}" for year in (1999, 2020) for a in range(1, 32) for b in range(1, 32) if min(a, b) <= 12 and max(a, b) <= 28]
+    new = pseudonyms(spark, days)
+    assert len(set(new)) == len(set(days)) and all(re.fullmatch(r"\d\d/\d\d/\d{4}", text) for text in new)

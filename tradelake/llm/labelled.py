@@ -27,5 +27,5 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
     chosen = [known.where(f"label = {k}").orderBy(F.xxhash64("_id"), "_id").limit(per_class) for k in (0, 1)]
     # At most twice per_class ids, so they can be sent to every task.
     ids = F.broadcast(keep(chosen[0].union(chosen[1]), "training-ids"))
-    texts = docs.join(ids, F.col(id_column) == F.col("_id")).select("text", "label").where("text is not null")
+    texts = docs.select(id_column, "text").join(ids, F.col(id_column) == F.col("_id")).select("text", "label").where("text is not null")
     return keep(texts.dropDuplicates(), "training-texts")

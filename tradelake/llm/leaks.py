@@ -91,9 +91,9 @@ def leaked_passages(
 
 def without_leaks(docs: DataFrame, leaks: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` in which ``leaked_passages`` found nothing."""
-    leaked = keep(leaks.select("row_key").distinct(), "leaked")
+    leaked = keep(leaks.select(F.col("row_key").alias("_leaked_key")).distinct(), "leaked")
     keyed = docs.withColumn("_row_key", F.xxhash64(id_column, text_column))
-    return keyed.join(leaked, F.col("_row_key") == F.col("row_key"), "left_anti").drop("_row_key")
+    return keyed.join(leaked, F.col("_row_key") == F.col("_leaked_key"), "left_anti").drop("_row_key")
 
 
 def _type(df: DataFrame, column: str) -> str:

@@ -89,13 +89,14 @@ def keep_one_each(docs: DataFrame, groups: DataFrame, id_column: str = "doc_id",
     Groups without any id keep all their rows.
     """
     key = F.xxhash64(id_column, text_column)
-    dropped = groups.where(f"{id_column} <> component_id").select("row_key").distinct()
+    in_groups = F.col("row_key").alias("_group_key")
+    dropped = groups.where(f"{id_column} <> component_id").select(in_groups).distinct()
     dropped = keep(dropped, "dropped")
-    repeated = keep(groups.groupBy("row_key").count().where("count > 1").select("row_key"), "repeated")
-    left = docs.withColumn("_row_key", key).join(dropped, F.col("_row_key") == F.col("row_key"), "left_anti")
+    repeated = keep(groups.groupBy("row_key").count().where("count > 1").select(in_groups), "repeated")
+    same = F.col("_row_key") == F.col("_group_key")
+    left = docs.withColumn("_row_key", key).join(dropped, same, "left_anti")
     if repeated.isEmpty():
         return left.drop("_row_key")
-    same = F.col("_row_key") == F.col("row_key")
     once = left.join(repeated, same, "left_semi").dropDuplicates(["_row_key"])
     return left.join(repeated, same, "left_anti").unionByName(once).drop("_row_key")
 
