@@ -15,7 +15,8 @@ members, and no link that joins different groups is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from tradelake.llm.components import connected_components
 from tradelake.llm.tables import (
     array_slices,
     keep,
+    keep_only,
     list_column,
     maybe_member,
     membership_bits,
@@ -41,8 +43,9 @@ SLICE = 1 << 12
 # Bits of the signature of a small set; sets up to 4, 16, ... times as large have
 # signatures as many times longer.
 SIGNATURE_BITS = 512
-# Sets that a set is first compared with where many share a shingle.
-SAMPLE = 16
+# Members of the largest group that a set is compared with, and how often.
+HUB_TESTS = 8
+HUB_ROUNDS = 2
 # Smallest keys of a set by which a pair is known to have met before.
 FIRST_KEYS = 16
 
@@ -69,7 +72,7 @@ def similar_documents(
     signed = keep(_signatures(rows, width, percent), "signatures")
     nodes = signed.where("n_shingles > 0").dropDuplicates(["set_id"])
     nodes = keep(nodes.select("set_id", "row_key", F.col("n_shingles").alias("n"), "signature", "keys"), "sets")
-    groups = connected_components(_links(rows, nodes, width, percent))
+    groups = keep_only(lambda: connected_components(_links(rows, nodes, width, percent)), "components")
     placed = signed.select("row_key", "id", "n_shingles", "set_id").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left"
     )
@@ -116,18 +119,37 @@ def _links(rows: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataF
 
     leaders = members.groupBy(F.col("set_id").alias("a")).agg(F.mode("leader", True).alias("b"))
     links = check(leaders.union(two))
-    # Where many copies meet, links between a few of them join most of the
-    # groups: each set is compared with about SAMPLE others in some of its keys
-    # first, and only what is still apart is compared in full.
-    part = F.pmod(F.xxhash64("set_id", "key"), F.ceil(F.col("n") / SAMPLE))
-    some = members.where(F.pmod("key", F.lit(8)) == 0).withColumn("key", F.xxhash64("key", part))
-    for compared in (some, members):
-        roots = connected_components(links).withColumnRenamed("node", "set_id")
-        placed = compared.join(roots, "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
-        links = links.union(check(_tiles(keep(placed, "placed-members"), nodes, percent)))
+    # Where many copies meet, links between a few of them join most of the groups:
+    # each set is first compared with some of the largest group it shares keys
+    # with, and only what is still apart is compared in full.
+    rounds = [partial(_with_largest_group, number=i) for i in range(HUB_ROUNDS)]
+    for pairs_of in (*rounds, lambda placed: _tiles(placed, nodes, percent)):
+
+        def compare(links: DataFrame = links, pairs_of: Callable[[DataFrame], DataFrame] = pairs_of) -> DataFrame:
+            roots = connected_components(links).withColumnRenamed("node", "set_id")
+            placed = members.join(roots, "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
+            return links.union(check(pairs_of(keep(placed, "placed-members"))))
+
+        links = keep_only(compare, "links")
     return links
 
 
+def _with_largest_group(members: DataFrame, number: int) -> DataFrame:
+    """Each set with up to HUB_TESTS members of the largest groups it shares a
+    key with, unless it is in them: as many rows as sets, however many meet.
+    Every round ``number`` draws other members."""
+    some = (F.min_by("set_id", F.xxhash64("set_id", "key", F.lit(number), F.lit(i))) for i in range(HUB_TESTS))
+    groups = members.groupBy("key", "root").agg(F.count("*").alias("n"), F.array(*some).alias("some"))
+    largest = groups.groupBy("key").agg(
+        F.max_by(F.struct("root", "some"), F.struct("n", "root")).alias("hub"), F.count("*").alias("groups")
+    )
+    met = members.join(largest.where("groups > 1").select("key", "hub"), "key").where("root <> hub.root")
+    other = F.get("hub.some", F.pmod("set_id", F.lit(HUB_TESTS)).cast("int"))
+    drawn = F.struct(F.xxhash64(other, F.lit(number)).alias("order"), other.alias("b"))
+    tests = met.groupBy(F.col("set_id").alias("a")).agg(F.slice(F.array_sort(F.collect_set(drawn)), 1, HUB_TESTS).alias("drawn"))
+    return tests.select("a", F.explode("drawn.b").alias("b"))
+
+
 def _tiles(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of different groups that share a key and may be similar enough.
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.session import new_run_dir
+from tradelake.session import new_run_dir, remove_path
 
 # Bits of a membership filter: 8 MB whatever the number of values in it.
 FILTER_BITS = 26
@@ -27,6 +27,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+# Folders written by ``keep``, one list per running ``keep_only``.
+_written: list[list[str]] = []
+
+
+def keep_only(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """``keep`` what ``build`` returns, then remove the tables that it kept on
+    the way, so that the work folder holds those of one step at a time."""
+    _written.append([])
+    try:
+        found = build()
+    finally:
+        inner = _written.pop()
+    kept = keep(found, name)
+    for path in inner:
+        remove_path(found.sparkSession, path)
+    return kept
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
@@ -37,6 +55,8 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     df.write.parquet(path)
+    if _written:
+        _written[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
