@@ -45,7 +45,7 @@ SLICE = 1 << 12
 SIGNATURE_BITS = 512
 # Members of the largest group that a set is compared with, and how often.
 HUB_TESTS = 8
-HUB_ROUNDS = 2
+HUB_ROUNDS = 1
 # Smallest keys of a set by which a pair is known to have met before.
 FIRST_KEYS = 16
 
