@@ -69,7 +69,7 @@ def merkle_manifest(rows: DataFrame, source_column: str = "source", id_column: s
     above = tops.select(
         "source", "id", F.lit(0).cast("long").alias("tree"), F.lit(0).cast("long").alias("first"),
         F.lit(number).cast("long").alias("size"), F.col("tree").alias("pos"), "digest", F.col("digest").alias("received"),
-    )
+    )
     top_levels, root = climb(keep(above, "subroots"))
     outer = root.select("tree", "first", "level", F.array().cast("array<string>").alias("proof"), F.lit("").alias("subroot"), F.col("digest").alias("root"))
     proven = descend(top_levels, outer).select(F.col("pos").alias("tree"), "proof", F.col("digest").alias("subroot"), "root")

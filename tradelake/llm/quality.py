@@ -27,7 +27,7 @@ PASSAGE = 64
 UNITS = 16
 
 # Kinds of bytes whose shares describe a passage; all others are one more kind.
-KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b".,;:?'\"()-", b"!", b"#$%&*@^~", b"|<>{}[]=+\\/_`", bytes(range(128, 256)))
+KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b".,;:?'\"()-", b"!", b"#$%&*@^~", b"|<>{}[]=+\\/_`", bytes(range(128, 256)))
 FEATURES = len(KINDS) + 5
 
 

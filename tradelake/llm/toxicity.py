@@ -31,7 +31,7 @@ LENGTHS = range(4, 13)
 LOOK_ALIKES = {
     "a": "аαа@4", "b": "вβ8", "c": "сϲ", "d": "ԁ", "e": "еεё3", "h": "нһ", "i": "іιïl1|", "j": "ј", "k": "кκ",
     "m": "м", "o": "оοσ0", "p": "рρ", "s": "ѕ5$", "t": "тτ7", "u": "υ", "v": "ν", "x": "хχ", "y": "уγ",
-}
+}
 INVISIBLE = "­​‌‍⁠﻿"
 
 
