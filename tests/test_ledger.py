@@ -188,3 +188,28 @@ def test_a_failed_task_is_retried_once_per_failure(spark, scratch):
     # Once a fails again, it is sent again.
     again = retry(event(6, "b", "failed", "y"), event(7, "a", "picked"), event(8, "a", "failed", "z"))
     assert [(r[0], r[2], r[7]) for r in again] == [("a", "z", "24-0"), ("b", "y", "23-0")]
+
+
+def test_lost_requests_are_recovered_once(spark, scratch):
+    from tradelake.plans.ledger import recover_requests
+    from tradelake.tables import SOURCES
+
+    # Made-up requests: a was relayed, b taken and lost twice over, c not taken yet.
+    at = dt.datetime(2025, 1, 1)
+    sent = [("10-0", "front_topic", "a"), ("11-0", "tasks_topic", "a"), ("12-0", "front_topic", "b"), ("12-10", "front_topic", "b"), ("13-0", "front_topic", "c")]
+    envelopes = spark.createDataFrame([(i, topic, f'{{"id": "{task}"}}', "{}", at) for i, topic, task in sent], SOURCES["task_messages"])
+    taken = [("10-0", "acked"), ("10-0", "delivered"), ("12-0", "delivered"), ("12-10", "delivered"), ("12-10", "acked")]
+
+    def recover(*more):
+        rows = [("front_topic", "worker_1", i, kind, at) for i, kind in [*taken, *more]]
+        deliveries = spark.createDataFrame(rows, SOURCES["deliveries"])
+        events = spark.createDataFrame([(1, "a", None, None, "picked", None, None, None, None, at)], SOURCES["task_events"])
+        return sorted(map(tuple, recover_requests(spark, envelopes, deliveries, events, scratch).collect()))
+
+    first = ("12-10", "b", True, "tasks_topic", '{"id": "b"}', "{}", "14-0")
+    assert recover() == [first]
+    assert recover() == [first]
+    # A request that gets lost later is the only one sent then.
+    assert recover(("13-0", "delivered")) == [first, ("13-0", "c", False, "tasks_topic", '{"id": "c"}', "{}", "15-0")]
+    status = {r["task_id"]: r["status"] for r in spark.read.parquet(f"{scratch}/task_status").collect()}
+    assert status == {"a": "PROGRESS", "b": "NEW", "c": "NEW"}

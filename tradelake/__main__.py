@@ -15,7 +15,7 @@ import inspect
 import sys
 from types import ModuleType
 
-from tradelake.plans import dictionaries, dividends, fetching, history, ledger, reports, securities
+from tradelake.plans import dictionaries, dividends, fetching, history, ledger, prices, reports, securities
 from tradelake.session import build_session
 from tradelake.streaming import dividends as dividend_stream
 from tradelake.streaming import history as history_stream
@@ -23,7 +23,7 @@ from tradelake.streaming import ledger as ledger_stream
 from tradelake.streaming import topics
 
 MODULES = (
-    securities, dictionaries, history, dividends, reports, ledger, fetching, topics, ledger_stream, history_stream, dividend_stream,
+    securities, dictionaries, history, dividends, reports, prices, ledger, fetching, topics, ledger_stream, history_stream, dividend_stream,
 )
 
 

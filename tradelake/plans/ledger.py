@@ -387,6 +387,71 @@ def retry_failed_tasks(spark: SparkSession, data_dir: str, topic_dir: str | None
     )
 
 
+def lost_requests(envelopes: DataFrame, deliveries: DataFrame, group: str = "worker_1") -> DataFrame:
+    """Requests that ``group`` took from the front topic and never relayed.
+
+    A delivered request is not read again, acknowledged or not, so without a
+    copy on the work topic it is lost. Of requests with the same header and
+    message only the newest is listed.
+    """
+    taken = deliveries.filter((F.col("topic") == messages.FRONT_TOPIC) & (F.col("consumer_group") == group))
+    taken = taken.groupBy("message_id").agg(
+        F.bool_or(F.col("kind") == "delivered").alias("delivered"), F.bool_or(F.col("kind") == "acked").alias("acknowledged")
+    )
+    front = envelopes.filter(F.col("topic") == messages.FRONT_TOPIC).select(
+        "message_id", F.get_json_object("header", "$.id").alias("task_id"), "header", "message"
+    )
+    requests = front.filter("task_id is not null").join(taken.filter("delivered"), "message_id")
+    newest = requests.groupBy("header", "message").agg(
+        F.max_by(F.struct("message_id", "task_id", "acknowledged"), message_id_order(F.col("message_id"))).alias("last")
+    )
+    relayed = envelopes.filter(F.col("topic") == messages.TASKS_TOPIC)
+    return without_copies(newest, relayed).select(
+        F.col("last.message_id").alias("source_message_id"), "last.task_id", "last.acknowledged",
+        F.lit(messages.TASKS_TOPIC).alias("topic"), "header", "message",
+    )
+
+
+def without_copies(envelopes: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``envelopes`` whose header and message are in none of the ``others``."""
+    known = others.select(F.col("header").alias("_header"), F.col("message").alias("_message"))
+    same = F.col("header").eqNullSafe(F.col("_header")) & F.col("message").eqNullSafe(F.col("_message"))
+    return envelopes.join(known, same, "left_anti")
+
+
+def recover_requests(spark: SparkSession, envelopes: DataFrame, deliveries: DataFrame, ev: DataFrame, out: str) -> DataFrame:
+    """Put lost requests on the work topic below ``out`` and set their tasks to
+    NEW in the ledger there, adding those that it lacks.
+
+    What the topic folder already holds counts as relayed, so a rerun in the
+    same folder, also one after a crash, publishes no request twice. Returns
+    all requests recovered in that folder.
+    """
+    log = TopicLog(
+        spark, f"{out}/{messages.TASKS_TOPIC}", last_millisecond(envelopes), "task_id string, acknowledged boolean"
+    )
+    missing = without_copies(lost_requests(envelopes, deliveries), log.read())
+    if not missing.isEmpty():
+        log.append(new_run_dir(spark, "recovery").rsplit("-", 1)[-1], missing)
+    recovered = log.read()
+    tasks = recovered.select("task_id", F.lit(True).alias("recovered")).distinct()
+    state = ledger.task_state(ev).join(tasks, "task_id", "full")
+    state.select(
+        "task_id",
+        "parent_task_id",
+        F.when(F.col("recovered"), F.lit(ledger.NEW)).otherwise(F.col("status")).alias("status"),
+        F.when(F.col("recovered").isNull(), F.col("error_message")).alias("error_message"),
+    ).write.mode("overwrite").parquet(f"{out}/task_status")
+    return recovered.select("source_message_id", "task_id", "acknowledged", "topic", "header", "message", "message_id")
+
+
+def recover_lost_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Requests that were taken from the front topic but never relayed, put on
+    the work topic. By default the output folder is new."""
+    envelopes, deliveries = (read_table(spark, data_dir, name) for name in ("task_messages", "deliveries"))
+    return recover_requests(spark, envelopes, deliveries, events(spark, data_dir), out or new_run_dir(spark, "recover_lost_requests"))
+
+
 # Children whose id is not the MD5 of parent and key, as SQL.
 SPAWN_LINEAGE_CHECK_SQL = """
 with keyed as (
