@@ -105,6 +105,12 @@ def test_leaks_survive_changed_words_and_spare_clean_texts(spark):
     assert {r["doc_id"] for r in leaks.without_leaks(docs, found).collect()} == {0, 1, 2, 5}
 
 
+def test_a_leak_in_quotation_marks_is_found(spark):
+    texts = ["he said “one two three four five six seven eight nine”—twice", "one two three"]
+    benchmark = spark.createDataFrame([(0, "one two three four five six seven eight nine")], "item_id long, text string")
+    assert [(r["doc_id"], r["agreeing"]) for r in leaks.leaked_passages(documents(spark, texts), benchmark).collect()] == [(0, 9)]
+
+
 def test_leaks_are_found_whichever_words_changed(spark):
     """Every choice of as many changed words as allowed, for items of 8 to 20
     words; one more changed word, or a shorter item, is no leak."""
@@ -251,6 +257,40 @@ def test_search_equals_scoring_every_document(spark, texts):
     assert {k: pytest.approx(v) for k, v in expected.items()} == {k: s for k, (_, s) in got.items()}
 
 
+def test_search_leaves_blocks_closed_and_ranks_ties_by_id():
+    """Half of 4,000 made-up documents are about the queries' subject. The best
+    documents and their order must be those of scoring every document."""
+    rng = np.random.default_rng(5)
+    size, vocabulary = 4000, 3000
+    draws = [np.unique(rng.integers(0, 1500, 30) + (1500 if d < size // 2 else 0)) for d in range(size)]
+    draws[70] = draws[3000] = draws[20]
+    document, term = np.repeat(np.arange(size), [len(d) for d in draws]), np.concatenate(draws)
+    rarity = rng.uniform(1, 5, vocabulary)
+    parts = (document, term, np.ones(len(term), np.int64), np.full(size, 30))
+    index = search.ShardIndex.build(parts, rarity, 30.0, size)
+    queries = [draws[20], draws[1000], draws[3500], np.zeros(0, np.int64)]
+    for terms, (found, scores) in zip(queries, index.best(queries, 10), strict=True):
+        force = np.zeros(size)
+        np.add.at(force, document, np.isin(term, terms) * rarity[term])
+        best = np.argsort(-force.round(9), kind="stable")[:10]
+        assert found.tolist() == best[force[best] > 0].tolist()
+        assert scores == pytest.approx(force[found])
+    assert index.best(queries[:1], 2)[0][0].tolist() == [20, 70]
+    # With the scores of its frequent words, a query opens only some of the blocks.
+    known = np.isin(queries[0], np.flatnonzero(index.row >= 0))
+    partial = index.frequent[index.row[queries[0][known]]].sum(axis=0)
+    assert index.candidates(queries[0], partial, 3)[1] < size // search.BLOCK // 2
+
+
+def test_equal_queries_and_odd_tables(spark):
+    docs = documents(spark, ["red “apple”", None, "", "green—apple", "apple red"])
+    queries = spark.createDataFrame([(1, "Apple"), (2, "apple"), (3, None), (4, ""), (5, "pear")], "query_id long, text string")
+    got = sorted((r["query_id"], r["rank"], r["doc_id"]) for r in search.top_documents(docs, queries, 2).collect())
+    assert got == [(1, 1, 0), (1, 2, 3), (2, 1, 0), (2, 2, 3)]
+    assert search.top_documents(docs.limit(0), queries).collect() == []
+    assert search.top_documents(docs, queries.limit(0)).collect() == []
+
+
 def pseudonyms(spark, values):
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, text string")
     return [r["text"] for r in privacy.pseudonymise(rows, "key").orderBy("i").collect()]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm.tables import keep, list_column, maybe_member, membership_bits, read_table, small_batches
-from tradelake.llm.words import NOT_WORD, WordHasher, mix
+from tradelake.llm.words import NOT_WORD, WordHasher, mix, plain_text
 
 # Masks over consecutive words: 1 is compared, 0 ignored. Whichever words of a
 # window are changed, if ``AGREE`` of them stay, one of the masks fits somewhere.
@@ -50,7 +50,7 @@ def leaked_passages(
     words. Rows with null ids take part; repeated documents count once; other
     columns are ignored.
     """
-    items = benchmark.select(F.col(item_column).alias("item"), F.lower(item_text_column).alias("text"))
+    items = benchmark.select(F.col(item_column).alias("item"), plain_text(item_text_column).alias("text"))
     items = keep(items.mapInArrow(_item_seeds, _item_schema(items)), "test-items")
     long_enough = items.where(F.size("words") >= SHORTEST_ITEM)
     seeds = long_enough.select("item", "words", F.posexplode("seeds").alias("place", "seed")).where("seed <> 0")
@@ -60,7 +60,7 @@ def leaked_passages(
     rows = docs.select(
         F.xxhash64(id_column, text_column).alias("row_key"),
         F.col(id_column).alias("id"),
-        F.lower(text_column).alias("text"),
+        plain_text(text_column).alias("text"),
     )
     id_type = rows.schema["id"].dataType.simpleString()
 

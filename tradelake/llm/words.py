@@ -4,17 +4,28 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # ASCII white space: space and the control characters from tab to return.
 WHITE_SPACE = bytes([32, *range(9, 14)])
 # Every ASCII character that is neither a letter nor a digit.
 NOT_WORD = bytes(c for c in range(128) if not chr(c).isalnum())
 
+# Runs of other characters that are no letters, marks or digits: quotes, dashes, signs.
+OTHER_SIGNS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+
 # Bytes hashed at once; bounds the working memory for texts of any length.
 PIECE = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
 
+def plain_text(column: str) -> Column:
+    """A text in small letters, with a space for every run of signs outside
+    ASCII, so that ``NOT_WORD`` separates its words."""
+    return F.regexp_replace(F.lower(column), OTHER_SIGNS, " ")
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on all input bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
