@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tradelake.llm import chat, leaks, mixing, privacy, quality, search, sharding, similarity, token_counts, toxicity
+from tradelake.llm import chat, components, leaks, mixing, privacy, quality, search, sharding, similarity, token_counts, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, shard string, row_key string, label string, rank string, score string"
 
@@ -85,6 +85,32 @@ def test_a_pair_of_near_copies_is_produced_once(spark, monkeypatch):
     assert all(made == distinct for made, distinct in rows)
 
 
+def test_sets_that_are_joined_are_not_joined_again(spark, texts, monkeypatch):
+    """Each later pass works on links between the groups so far, not on all links."""
+    sizes, whole = [], components.connected_components
+
+    def counted(links):
+        sizes.append(links.where("a <> b").distinct().count())
+        return whole(links)
+
+    for module in (components, similarity):
+        monkeypatch.setattr(module, "connected_components", counted)
+    got = similarity.similar_documents(documents(spark, texts), width=4, percent=85).collect()
+    expected = groups_by_force(texts, 4, 85)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == expected
+    assert sum(sizes[1:]) < sizes[0]
+
+
+def test_links_added_to_groups_join_them(spark):
+    rng = random.Random(12)
+    for count in (0, 1, 15, 40):
+        old, new = ([(rng.randrange(60), rng.randrange(60)) for _ in range(n)] for n in (25, count))
+        first, added = (spark.createDataFrame(links, "a long, b long") for links in (old, new))
+        got = components.add_links(components.connected_components(first), added).collect()
+        expected = components.connected_components(first.union(added)).collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     docs = documents(spark, texts)
     docs = docs.union(docs.where("doc_id = 10"))  # a repeated row

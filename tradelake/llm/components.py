@@ -36,3 +36,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = links.join(to_a, "a").join(to_b, "b").where("new_a <> new_b")
         links = keep(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct(), "links")
     return roots
+
+
+def add_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The (node, root) table of a graph that gains further ``links`` (a, b).
+
+    The links are moved to the roots of their ends first, so the work grows with
+    the links that are new and not with the groups that they join.
+    """
+    ends = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    known = keep(roots.join(ends, "node").select("node", "root"), "known-ends")
+    for end in ("a", "b"):
+        at = known.select(F.col("node").alias(end), F.col("root").alias("at"))
+        links = links.join(at, end, "left").withColumn(end, F.coalesce("at", end)).drop("at")
+    joined = connected_components(links)
+    new = joined.join(known.select(F.col("root").alias("node")), "node", "left_anti")
+    onward = joined.select(F.col("node").alias("root"), F.col("root").alias("next"))
+    moved = roots.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+    return moved.union(new.select("node", "root"))

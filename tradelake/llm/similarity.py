@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm.components import connected_components
+from tradelake.llm.components import add_links, connected_components
 from tradelake.llm.tables import (
     array_slices,
     keep,
@@ -72,7 +72,7 @@ def similar_documents(
     signed = keep(_signatures(rows, width, percent), "signatures")
     nodes = signed.where("n_shingles > 0").dropDuplicates(["set_id"])
     nodes = keep(nodes.select("set_id", "row_key", F.col("n_shingles").alias("n"), "signature", "keys"), "sets")
-    groups = keep_only(lambda: connected_components(_links(rows, nodes, width, percent)), "components")
+    groups = keep_only(lambda: _joined_sets(rows, nodes, width, percent), "components")
     placed = signed.select("row_key", "id", "n_shingles", "set_id").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left"
     )
@@ -104,34 +104,35 @@ def keep_one_each(docs: DataFrame, groups: DataFrame, id_column: str = "doc_id",
     return left.join(repeated, same, "left_anti").unionByName(once).drop("_row_key")
 
 
-def _links(rows: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between set ids that join the same groups as all links do."""
-    postings = nodes.select("set_id", F.explode("keys").alias("key"))
+def _joined_sets(rows: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The (node, root) of each set id that has a link, as all links join them."""
+    # Dealt out by key once, both to count the sets of each key and to list them.
+    postings = nodes.select("set_id", F.explode("keys").alias("key")).repartition("key")
     ends = F.min("set_id").alias("leader"), F.max("set_id").alias("last")
     met = postings.groupBy("key").agg(*ends, F.count("*").alias("n")).where("n > 1")
-    met = keep(met, "shared-keys")
+    met = keep(postings.join(met, "key").where("n > 2 or set_id = leader"), "shared-keys")
     # Most keys join two sets, which are a pair at once.
     two = met.where("n = 2").select(F.col("leader").alias("a"), F.col("last").alias("b"))
-    members = keep(postings.join(met.where("n > 2").select("key", "leader", "n"), "key"), "members")
+    members = keep(met.where("n > 2").select("key", "set_id", "leader"), "members")
 
     def check(pairs: DataFrame) -> DataFrame:
         return _verified(pairs, rows, nodes, width, percent)
 
     leaders = members.groupBy(F.col("set_id").alias("a")).agg(F.mode("leader", True).alias("b"))
-    links = check(leaders.union(two))
+    roots = keep_only(lambda: connected_components(check(leaders.union(two))), "roots")
     # Where many copies meet, links between a few of them join most of the groups:
     # each set is first compared with some of the largest group it shares keys
     # with, and only what is still apart is compared in full.
     rounds = [partial(_with_largest_group, number=i) for i in range(HUB_ROUNDS)]
     for pairs_of in (*rounds, lambda placed: _tiles(placed, nodes, percent)):
 
-        def compare(links: DataFrame = links, pairs_of: Callable[[DataFrame], DataFrame] = pairs_of) -> DataFrame:
-            roots = connected_components(links).withColumnRenamed("node", "set_id")
-            placed = members.join(roots, "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
-            return links.union(check(pairs_of(keep(placed, "placed-members"))))
+        def compare(roots: DataFrame = roots, pairs_of: Callable[[DataFrame], DataFrame] = pairs_of) -> DataFrame:
+            placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+            placed = keep(placed.select("key", "set_id", F.coalesce("root", "set_id").alias("root")), "placed-members")
+            return add_links(roots, check(pairs_of(placed)))
 
-        links = keep_only(compare, "links")
-    return links
+        roots = keep_only(compare, "roots")
+    return roots
 
 
 def _with_largest_group(members: DataFrame, number: int) -> DataFrame:
